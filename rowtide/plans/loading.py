@@ -30,7 +30,8 @@ def load_initial_test(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = src.select(F.col("id").alias("source_id"), *cols)
     valid, rejected = T.conform(checked, INITIAL_TEST)
     rejected.write.parquet(f"{out}/rejected")
-    numbered = T.assign_identity(valid, ["source_id"], column="id", maximum=INITIAL_TEST.identity_max)
+    # Repeated source ids are numbered adjacently; their other columns fix the order among them.
+    numbered = T.assign_identity(valid, ["source_id", *cols], column="id", maximum=INITIAL_TEST.identity_max)
     numbered.select(F.col("id").cast("int").alias("id"), *cols).write.mode("append").parquet(f"{out}/target")
     target = spark.read.parquet(f"{out}/target")
     target.agg(F.max("id").cast("bigint").alias("last_id")).write.parquet(f"{out}/identity")

@@ -62,7 +62,7 @@ _REASONS = f"""list_sort(list_filter([
 CONFORM_REJECTS_SQL = f"""
 SELECT source_id, reasons FROM (SELECT id AS source_id, {_REASONS} AS reasons FROM initial_test_bkp) WHERE len(reasons) > 0"""
 LOAD_INITIAL_TEST_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS id, name_test, desc_test, guid_for_test, insert_date
+SELECT CAST(row_number() OVER (ORDER BY id, name_test NULLS FIRST, desc_test NULLS FIRST, guid_for_test NULLS FIRST, insert_date NULLS FIRST) AS INTEGER) AS id, name_test, desc_test, guid_for_test, insert_date
 FROM (SELECT *, {_REASONS} AS reasons FROM initial_test_bkp) WHERE len(reasons) = 0"""
 KEY_VIOLATIONS_SQL = """
 SELECT id, CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS problem, count(*) AS rows
