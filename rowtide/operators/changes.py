@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.records import decodable
+from rowtide.session import shared_root
 from rowtide.specs import TableSpec
 
 MARKERS = ("_pos", "_deleted")
@@ -55,25 +56,32 @@ def live(state: DataFrame) -> DataFrame:
     return state.where(~F.col("_deleted")).drop(*MARKERS)
 
 
-def changes_from_rows(
-    decoded: DataFrame, spec: TableSpec, row_schema: str | None = None, key_from_row: bool = False
-) -> DataFrame:
-    """Keyed changes of one table from decoded, unwrapped records.
+def with_typed_row(decoded: DataFrame, spec: TableSpec, row_schema: str | None = None) -> DataFrame:
+    """Add ``_r``: the new row state parsed once into the table's struct (NULL for deletes)."""
+    deleted = F.col("tombstone") | (F.col("op") == "d")
+    return decoded.withColumn("_r", F.when(~deleted, F.from_json(F.col("row"), row_schema or spec.struct())))
+
 
-    The key comes from the record key so that tombstones keep their identity; row
-    columns come from the new row state and are NULL for deletes.
+def changes_from_typed(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keyed changes from decoded records that carry a parsed ``_r`` row.
+
+    The key comes from the record key so that tombstones keep their identity.
     """
-    parsed = F.from_json(F.col("row"), row_schema or spec.struct())
     deleted = F.col("tombstone") | (F.col("op") == "d")
     key = spec.keys[0]
-    return decodable(decoded).select(
+    return decodable(typed).select(
         F.col("key_id").cast(spec.column(key).dtype).alias(key),
-        *[F.when(~deleted, parsed[c]).alias(c) for c in spec.value_columns],
+        *[F.col("_r")[c].alias(c) for c in spec.value_columns],
         F.col("pos").alias("_pos"),
         deleted.alias("_deleted"),
     )
 
 
+def changes_from_rows(decoded: DataFrame, spec: TableSpec, row_schema: str | None = None) -> DataFrame:
+    """Keyed changes of one table from decoded records; row columns are NULL for deletes."""
+    return changes_from_typed(with_typed_row(decoded, spec, row_schema), spec)
+
+
 def unknown_fields(known: Sequence[str]):
     return F.array_sort(F.array_except(F.col("row_fields"), F.array(*[F.lit(k) for k in known])))
 
@@ -84,7 +92,7 @@ def stop_position(decoded: DataFrame, known: Sequence[str]):
     Returns a one-row frame with ``stop_pos`` (NULL when no record violates).
     """
     bad = decodable(decoded).where(
-        F.col("row").isNotNull() & (F.col("op") != "d") & (F.size(unknown_fields(known)) > 0)
+        F.col("row_fields").isNotNull() & (F.col("op") != "d") & (F.size(unknown_fields(known)) > 0)
     )
     return bad.agg(F.min("pos").alias("stop_pos"))
 
@@ -185,14 +193,18 @@ def schema_history(decoded: DataFrame, records_per_bucket: int = 1_000_000) -> D
     """Successive column sets of each topic, with position ranges and column changes.
 
     A version is a maximal run of consecutive records (by pos) with one field set.
+    The compact (topic, pos, fields) projection is checkpointed, so the log is
+    decoded once for both the bucket bounds and the runs.
     Runs are found inside pos buckets of about ``records_per_bucket`` records, so
     no task holds a whole topic; the per-bucket runs are few and are merged across
     bucket edges in a second, small step.
     """
+    shared_root(decoded.sparkSession)
     recs = (
         decodable(decoded)
         .where(~F.col("tombstone") & F.col("row_fields").isNotNull())
         .select("topic", "pos", F.array_sort("row_fields").alias("fields"))
+        .checkpoint(eager=True)
     )
     stats = recs.groupBy("topic").agg(
         F.min("pos").alias("_lo"), F.max("pos").alias("_hi"), F.count(F.lit(1)).alias("_n")

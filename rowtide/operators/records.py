@@ -32,9 +32,18 @@ RAW_COLUMNS = ["pos", "topic", "key", "value", "headers", "arrived_at"]
 
 
 def decode(raw: DataFrame) -> DataFrame:
-    """Add the decoded fields listed in the module docstring to every raw record."""
-    vkeys = J.object_keys("value")
-    df = raw.withColumn("_p", J.payload("value")).withColumn("_vk", vkeys)
+    """Add the decoded fields listed in the module docstring to every raw record.
+
+    Key and value are parsed once each into helper columns; every decoded field
+    derives from those, so no JSON text is parsed twice in one projection.
+    """
+    df = raw.select(
+        *[F.col(c) for c in raw.columns],
+        J.object_keys("key").alias("_kk"),
+        F.from_json(F.col("key"), "MAP<STRING,BIGINT>").alias("_km"),
+        J.payload("value").alias("_p"),
+        J.object_keys("value").alias("_vk"),
+    )
     envelope = (
         F.array_contains("_vk", "op")
         & (F.array_contains("_vk", "after") | F.array_contains("_vk", "before"))
@@ -42,31 +51,27 @@ def decode(raw: DataFrame) -> DataFrame:
     tomb = F.col("value").isNull()
     op = F.when(tomb, F.lit("d")).when(envelope, F.col("_p.op")).otherwise(F.col("_p.__op"))
     row = F.when(envelope, F.col("_p.after")).when(~tomb, F.col("value"))
-    schema_row = F.when(
-        envelope, F.when(F.col("_p.op") == "d", F.col("_p.before")).otherwise(F.col("_p.after"))
-    ).when(~tomb, F.col("value"))
+    schema_row = F.when(F.col("_p.op") == "d", F.col("_p.before")).otherwise(F.col("_p.after"))
     fields = F.when(envelope, J.object_keys(schema_row)).otherwise(F.col("_vk"))
-    reason = F.coalesce(J.key_reason("key"), J.value_reason("value"))
-    return (
-        df.select(
-            *[F.col(c) for c in raw.columns],
-            reason.alias("reason"),
-            J.integer_key("key").alias("key_id"),
-            tomb.alias("tombstone"),
-            F.coalesce(envelope, F.lit(False)).alias("envelope"),
-            op.alias("op"),
-            F.col("_p.before").alias("before"),
-            F.col("_p.after").alias("after"),
-            row.alias("row"),
-            F.col("_p.source.db").alias("src_db"),
-            F.col("_p.source.schema").alias("src_schema"),
-            F.col("_p.source.table").alias("src_table"),
-            F.when(envelope, F.col("_p.source.lsn")).otherwise(F.col("_p.__lsn")).alias("src_lsn"),
-            F.when(envelope, F.col("_p.source.ts_ms"))
-            .otherwise(F.col("_p.__source_ts_ms"))
-            .alias("source_ts_ms"),
-            J.row_fields(fields).alias("row_fields"),
-        )
+    key_reason = F.when(F.col("key").isNull(), F.lit("no_key")).when(F.col("_kk").isNull(), F.lit("bad_key"))
+    value_reason = F.when(~tomb & F.col("_vk").isNull(), F.lit("bad_value"))
+    key_id = F.when(F.size("_kk") == 1, F.element_at(F.map_values("_km"), 1))
+    return df.select(
+        *[F.col(c) for c in raw.columns],
+        F.coalesce(key_reason, value_reason).alias("reason"),
+        key_id.alias("key_id"),
+        tomb.alias("tombstone"),
+        F.coalesce(envelope, F.lit(False)).alias("envelope"),
+        op.alias("op"),
+        F.col("_p.before").alias("before"),
+        F.col("_p.after").alias("after"),
+        row.alias("row"),
+        F.col("_p.source.db").alias("src_db"),
+        F.col("_p.source.schema").alias("src_schema"),
+        F.col("_p.source.table").alias("src_table"),
+        F.when(envelope, F.col("_p.source.lsn")).otherwise(F.col("_p.__lsn")).alias("src_lsn"),
+        F.when(envelope, F.col("_p.source.ts_ms")).otherwise(F.col("_p.__source_ts_ms")).alias("source_ts_ms"),
+        J.row_fields(fields).alias("row_fields"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import fold_case_rtrim
-from rowtide.session import broadcast_if_small, scalar
+from rowtide.session import broadcast_if_small, scalar, shared_root
 
 SMALL_LOOKUP_ROWS = 100_000
 
@@ -167,6 +167,7 @@ def kth_smallest(df: DataFrame, column: str, k: int, partitions: int | None = No
     that partition is sorted and scanned.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.select(column).repartitionByRange(n, column).checkpoint(eager=True)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())

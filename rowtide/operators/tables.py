@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import is_guid
+from rowtide.session import shared_root
 from rowtide.specs import TableSpec
 
 
@@ -97,6 +98,7 @@ def assign_identity(
     ``maximum`` make the job fail.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

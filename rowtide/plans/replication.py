@@ -51,6 +51,22 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(reason.isNotNull()).select("pos", "topic", "key", "value", reason.alias("reason"), "arrived_at")
 
 
+STAGE_COLUMNS = ["pos", "topic", "key", "arrived_at", "reason", "key_id", "tombstone", "op", "row_fields"]
+
+
+def stage(decoded: DataFrame, path: str, extra=()) -> DataFrame:
+    """Write decoded records once and read them back.
+
+    JSON is parsed in this one pass; quarantine, schema checks and settling then
+    read the compact staged table. The raw value is kept only for records that go
+    to the quarantine. The written table also cuts the lineage, so a lost
+    executor costs a re-read of the stage, not a re-decode of the log.
+    """
+    bad = F.col("reason").isNotNull() | F.col("key_id").isNull()
+    decoded.select(*STAGE_COLUMNS, F.when(bad, F.col("value")).alias("value"), *extra).write.parquet(path)
+    return decoded.sparkSession.read.parquet(path)
+
+
 def replicate(
     spark: SparkSession,
     decoded: DataFrame,
@@ -62,24 +78,26 @@ def replicate(
 ) -> Replication:
     """Apply one table's decoded records to a keyed target with delete markers.
 
-    Writes the quarantine, the target (with ``_pos`` and ``_deleted``) and, for a
-    frozen schema, a report of the first record carrying an unknown field; the
-    target then holds the state from all records below that pos.
+    Writes the quarantine, the target (with ``_pos`` and ``_deleted``) and a report;
+    with a frozen schema the report names the first record carrying an unknown
+    field, and the target holds the state from all records below that pos.
     """
     out = work_dir(spark, job)
-    quarantine_rows(decoded).write.parquet(f"{out}/quarantine")
-    stopped_at = None
-    recs = decoded
     if pos_limit is not None:
-        recs = recs.where(F.col("pos") <= pos_limit)
+        decoded = decoded.where(F.col("pos") <= pos_limit)
+    staged = stage(C.with_typed_row(decoded, spec), f"{out}/staged", extra=["_r"])
+    quarantine_rows(staged).write.parquet(f"{out}/quarantine")
+    recs = staged
+    stopped_at = None
     if frozen:
-        stopped_at = scalar(C.stop_position(recs, spec.column_names), "stop_pos")
+        stopped_at = scalar(C.stop_position(staged, spec.column_names), "stop_pos")
         if stopped_at is not None:
             recs = recs.where(F.col("pos") < stopped_at)
     spark.createDataFrame([(spec.name, stopped_at)], "target STRING, stopped_at BIGINT").write.parquet(f"{out}/report")
-    state = C.apply_changes(C.changes_from_rows(recs, spec), spec.keys, deletes=deletes)
+    state = C.apply_changes(C.changes_from_typed(recs, spec), spec.keys, deletes=deletes)
     state.write.parquet(f"{out}/target")
-    target = C.live(spark.read.parquet(f"{out}/target")) if deletes else spark.read.parquet(f"{out}/target").drop(*C.MARKERS)
+    written = spark.read.parquet(f"{out}/target")
+    target = C.live(written) if deletes else written.drop(*C.MARKERS)
     return Replication(target, out, stopped_at, spark.read.parquet(f"{out}/quarantine"))
 
 
@@ -155,17 +173,22 @@ def address_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_changes(raw: DataFrame, pattern: str = ALL_TABLES_PATTERN, regex: str = LAST_PART_REGEX,
-                   replacement: str = "$1") -> DataFrame:
+                   replacement: str = "$1", keep_invalid: bool = False) -> DataFrame:
     """Subscribe by pattern, route topics to target names and unwrap to keyed change rows.
 
     Each row: ``target, id, _pos, _deleted, fields`` (row columns except the key as
-    text, JSON null as NULL) and ``row_fields`` for the schema check.
+    text, JSON null as NULL) and ``row_fields`` for the schema check. With
+    ``keep_invalid`` undecodable records stay, with their quarantine columns.
     """
-    decoded = R.decode(R.subscribe(raw, pattern=pattern))
-    recs = R.decodable(R.route(decoded, regex, replacement))
+    decoded = R.route(R.decode(R.subscribe(raw, pattern=pattern)), regex, replacement)
+    recs = decoded if keep_invalid else R.decodable(decoded)
     deleted = F.col("tombstone") | (F.col("op") == "d")
     key_field = J.object_keys("key")[0]
     fields = F.map_filter(J.as_string_map(F.col("row")), lambda k, v: (k != key_field) & ~k.startswith("__"))
+    extra = []
+    if keep_invalid:
+        bad = F.col("reason").isNotNull() | F.col("key_id").isNull()
+        extra = ["pos", "topic", "key", "arrived_at", "reason", "key_id", F.when(bad, F.col("value")).alias("value")]
     return recs.select(
         F.col("topic").alias("target"),
         F.col("key_id").alias("id"),
@@ -173,6 +196,7 @@ def routed_changes(raw: DataFrame, pattern: str = ALL_TABLES_PATTERN, regex: str
         deleted.alias("_deleted"),
         F.when(~deleted, fields).alias("fields"),
         F.when(~deleted, F.col("row_fields")).alias("row_fields"),
+        *extra,
     )
 
 
@@ -196,13 +220,16 @@ def settle_targets(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table topic fed into its own target by one pattern subscription.
 
-    Targets are written as one folder per routed name (created when first seen);
-    stopped targets and malformed records are written beside them.
+    The log is decoded once into a staged table; malformed records go to the
+    quarantine, stopped targets are reported, and targets are written as one
+    folder per routed name (created when first seen).
     """
     out = work_dir(spark, "all-tables")
-    raw = change_log(spark, data_dir)
-    quarantine_rows(R.decode(R.subscribe(raw, pattern=ALL_TABLES_PATTERN))).write.parquet(f"{out}/quarantine")
-    state, stops = settle_targets(routed_changes(raw))
+    routed_changes(change_log(spark, data_dir), keep_invalid=True).write.parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged")
+    quarantine_rows(staged).write.parquet(f"{out}/quarantine")
+    valid = staged.where(F.col("reason").isNull() & F.col("key_id").isNotNull())
+    state, stops = settle_targets(valid.select("target", "id", "_pos", "_deleted", "fields", "row_fields"))
     stops.write.parquet(f"{out}/stopped")
     state.write.partitionBy("target").parquet(f"{out}/targets")
     return C.live(spark.read.parquet(f"{out}/targets")).select("target", "id", "fields")
