@@ -22,25 +22,6 @@ def is_object(text: Column | str) -> Column:
     return object_keys(text).isNotNull()
 
 
-def integer_key(key: Column | str) -> Column:
-    """The integer of a one-field JSON key such as ``{"id":5}``; NULL otherwise."""
-    key = F.col(key) if isinstance(key, str) else key
-    values = F.map_values(F.from_json(key, "MAP<STRING,BIGINT>"))
-    return F.when(F.size(object_keys(key)) == 1, F.element_at(values, 1))
-
-
-def key_reason(key: Column | str) -> Column:
-    """Why a record key cannot be decoded: 'no_key', 'bad_key', or NULL when it is fine."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.when(key.isNull(), F.lit("no_key")).when(~is_object(key), F.lit("bad_key"))
-
-
-def value_reason(value: Column | str) -> Column:
-    """'bad_value' for a value that is neither NULL (a tombstone) nor a complete JSON object."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.isNotNull() & ~is_object(value), F.lit("bad_value"))
-
-
 def payload(value: Column | str) -> Column:
     """Parse a change payload once: envelope fields and flat metadata fields."""
     value = F.col(value) if isinstance(value, str) else value

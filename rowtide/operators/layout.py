@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.relational import grouped_sum, sort_desc
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -90,17 +92,15 @@ def sizes(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
     parts = []
     for lay in layouts:
         per_file = _files(spark, lay).groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("_rows"))
-        parts.append(
-            per_file.agg(
-                F.sum("_rows").cast("bigint").alias("rows"),
-                F.count(F.lit(1)).cast("bigint").alias("files"),
-                F.expr("cast(coalesce(sum(file_size), 0) div 1048576 as bigint)").alias("mb"),
-            ).select(F.lit(lay.table_name).alias("table_name"), F.lit(lay.layout).alias("layout"), "rows", "files", "mb")
-        )
-    out = parts[0]
+        parts.append(per_file.select(F.lit(lay.table_name).alias("table_name"), F.lit(lay.layout).alias("layout"),
+                                     "file_path", "file_size", "_rows"))
+    files = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy(F.col("mb").desc(), "table_name", "layout")
+        files = files.unionByName(p)
+    keys = ["table_name", "layout"]
+    counts = files.groupBy(*keys).agg(F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files"))
+    mb = grouped_sum(files, keys, "file_size", 1048576, "mb")
+    return sort_desc(counts.join(mb, keys), "mb", "rows").select(*keys, "rows", "files", F.col("mb").cast("bigint").alias("mb"))
 
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:

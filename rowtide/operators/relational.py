@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.text import fold_case_rtrim
+from rowtide.functions.text import fold_case_rtrim, int_div
 from rowtide.session import broadcast_if_small, scalar, shared_root
 
 SMALL_LOOKUP_ROWS = 100_000
@@ -116,6 +116,17 @@ def skew_profile(df: DataFrame, column: str, rare: float, dominant: float, alias
     )
 
 
+def sort_desc(df: DataFrame, *columns: str) -> DataFrame:
+    """Sort descending by the given columns (names or output aliases)."""
+    return df.orderBy(*[F.col(c).desc() for c in columns])
+
+
+def grouped_sum(df: DataFrame, keys: Sequence[Column | str], value: str, divisor: int, alias: str) -> DataFrame:
+    """Sum ``value`` per group, then scale to whole units by integer division (truncating)."""
+    summed = df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias("_sum"))
+    return summed.withColumn(alias, int_div("_sum", str(divisor))).drop("_sum")
+
+
 def top(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` under ``order_by`` (planned as a take-ordered)."""
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

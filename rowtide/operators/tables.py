@@ -35,6 +35,33 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(new)
 
 
+def create_table(spark: SparkSession, spec: TableSpec, path: str, database: str | None = None) -> str:
+    """Create a typed Parquet table in the catalog if it does not exist; an existing table is left alone.
+
+    Parquet tables cannot enforce keys or lengths, so those stay in ``spec`` and are
+    checked by ``conform`` and ``key_violations``.
+    """
+    name = spec.name if database is None else f"{database}.{spec.name}"
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    cols = ", ".join(
+        f"{c.name} {('CHAR(%d)' % c.char_length) if c.char_length else c.dtype.simpleString()}" for c in spec.columns
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
+    return name
+
+
+def insert_select(target: str, source: DataFrame, columns: Sequence[str], spec: TableSpec, order_by: Sequence[str],
+                  last_id: int | None = None) -> DataFrame:
+    """Append chosen columns of another table; the target's identity numbers the new rows."""
+    spark = source.sparkSession
+    rows = assign_identity(source.select(*order_by, *[c for c in columns if c not in order_by]), order_by,
+                           column=spec.identity, last_id=last_id, maximum=spec.identity_max)
+    new = cast_to_spec(rows.select(spec.identity, *columns), spec)
+    new.write.insertInto(target)
+    return spark.table(target)
+
+
 def probe(df: DataFrame) -> DataFrame:
     """The table's columns and no rows; the scan is planned away but the table must exist."""
     return df.where(F.lit(False))
@@ -59,10 +86,29 @@ def conform_reasons(spec: TableSpec, columns: Sequence[str] | None = None) -> Co
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
 
 
+def cast_to_spec(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cast columns to their declared types and blank-pad ``char(n)`` columns; other columns pass."""
+    out = []
+    for c in df.columns:
+        try:
+            col_spec = spec.column(c)
+        except KeyError:
+            out.append(F.col(c))
+            continue
+        value = F.col(c).try_cast(col_spec.dtype)
+        if col_spec.char_length is not None:
+            value = F.rpad(value, col_spec.char_length, " ")
+        out.append(value.alias(c))
+    return df.select(*out)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those meeting the declared rules and those breaking them (with reasons)."""
+    """Split rows into those meeting the declared rules (cast and padded) and those breaking them.
+
+    Rejected rows keep their values as given, with a ``reasons`` array.
+    """
     checked = df.withColumn("_reasons", conform_reasons(spec, df.columns))
-    valid = checked.where(F.size("_reasons") == 0).drop("_reasons")
+    valid = cast_to_spec(checked.where(F.size("_reasons") == 0).drop("_reasons"), spec)
     rejected = checked.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     return valid, rejected
 

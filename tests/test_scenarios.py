@@ -229,3 +229,35 @@ def test_encode_then_decode_round_trips(spark):
     again = R.decode(R.encode(decoded, {"mssrc.salesdb.dbo.dept": "deptno"}))
     cols = ["pos", "topic", "key_id", "op", "tombstone", "envelope", "row_fields", "source_ts_ms"]
     assert sorted(again.select(*cols).collect()) == sorted(decoded.select(*cols).collect())
+
+
+def test_create_table_then_insert_select_numbers_after_last_id(spark, scratch):
+    import dataclasses
+    import uuid
+
+    spec = dataclasses.replace(INITIAL_TEST, name=f"initial_test_{uuid.uuid4().hex[:8]}")
+    name = T.create_table(spark, spec, f"{scratch}/t", database="loadtest")
+    assert T.create_table(spark, spec, f"{scratch}/t", database="loadtest") == name
+    # Made-up backup rows.
+    src = spark.createDataFrame(
+        [(7, "b", "x", None, dt.datetime(2025, 1, 2)), (3, "a", "y", None, dt.datetime(2025, 1, 1))],
+        "src_id BIGINT, name_test STRING, desc_test STRING, guid_for_test STRING, insert_date TIMESTAMP_NTZ")
+    cols = ["name_test", "desc_test", "guid_for_test", "insert_date"]
+    out = T.insert_select(name, src, cols, spec, ["src_id"], last_id=10)
+    assert sorted((r["id"], r["name_test"]) for r in out.collect()) == [(11, "a"), (12, "b")]
+    assert dict(out.dtypes)["id"] == "int"
+
+
+def test_conform_casts_and_pads_char_columns(spark):
+    from rowtide.specs import DREAM_ADDRESS
+
+    df = spark.createDataFrame([(1, "ma", "7")], "id BIGINT, state STRING, zip STRING")
+    valid, _ = T.conform(df.withColumn("state", F.lit("N")), DREAM_ADDRESS)
+    row = valid.first()
+    assert row["state"] == "N " and row["zip"] == 7
+
+
+def test_sort_desc_and_grouped_sum_truncate(spark):
+    df = spark.createDataFrame([("a", 3_000_000), ("a", 1), ("b", 1_048_575)], "k STRING, v BIGINT")
+    out = Q.sort_desc(Q.grouped_sum(df, ["k"], "v", 1048576, "mb"), "mb").collect()
+    assert [(r["k"], r["mb"]) for r in out] == [("a", 2), ("b", 0)]
