@@ -175,8 +175,11 @@ def schema_violations(decoded: DataFrame) -> DataFrame:
 
     A topic's schema is the row field set of its first decodable non-tombstone
     record by pos; a record whose row is NULL has no fields and never violates.
+    The compact (pos, topic, fields) projection is checkpointed so the log is
+    decoded once for both the first schemas and the check.
     """
-    recs = decodable(decoded).where(~F.col("tombstone"))
+    shared_root(decoded.sparkSession)
+    recs = decodable(decoded).where(~F.col("tombstone")).select("pos", "topic", "row_fields").checkpoint(eager=True)
     first = recs.groupBy("topic").agg(F.min(F.struct("pos", "row_fields")).alias("_f")).select(
         "topic", F.col("_f.row_fields").alias("_schema")
     )

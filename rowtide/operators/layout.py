@@ -75,8 +75,21 @@ def cover(
 
 
 def bucket(df: DataFrame, key: str, buckets: int, name: str, path: str) -> str:
-    """Save ``df`` as a table bucketed and sorted by ``key``; tables with equal bucket counts join without a shuffle."""
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(name)
+    """Save ``df`` as a table bucketed and sorted by ``key``; tables with equal bucket counts join without a shuffle.
+
+    Rows are first hash-partitioned on ``key`` into ``buckets`` partitions, the same
+    hash the bucketing uses, so each bucket is one file written by one task rather
+    than one file per task and bucket. Choose ``buckets`` so a bucket stays a few
+    hundred megabytes at the table's size.
+    """
+    (
+        df.repartition(buckets, key)
+        .write.bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(name)
+    )
     return path
 
 

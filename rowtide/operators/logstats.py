@@ -102,3 +102,20 @@ def dedupe_redeliveries(raw: DataFrame) -> DataFrame:
     )
     return first.select("topic", "pos", "key", "value", F.col("_f.headers").alias("headers"),
                         F.col("_f.arrived_at").alias("arrived_at"))
+
+
+def replication_lag(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per topic: how far arrival trails the source commit time, in seconds.
+
+    Uses decodable records that carry a source time. Percentiles come from
+    ``percentile_approx`` sketches, which merge map-side, so no task gathers a
+    topic's records; ``accuracy`` bounds the rank error at about 1/accuracy.
+    """
+    lag = (F.unix_micros("arrived_at") - F.col("source_ts_ms") * 1000) / 1e6
+    recs = decoded.where(F.col("reason").isNull() & F.col("source_ts_ms").isNotNull()).select("topic", lag.alias("lag"))
+    return recs.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("p50_lag_s"),
+        F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_s"),
+        F.max("lag").alias("max_lag_s"),
+    )

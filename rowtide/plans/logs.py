@@ -22,3 +22,10 @@ def approx_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return LS.out_of_order(change_log(spark, data_dir))
+
+
+def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each topic's arrivals trail their source commit times (median, 95th percentile, maximum)."""
+    from rowtide.operators.records import decode, is_heartbeat
+
+    return LS.replication_lag(decode(change_log(spark, data_dir).where(~is_heartbeat())))

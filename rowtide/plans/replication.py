@@ -289,10 +289,10 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodable non-heartbeat records with typed fields; malformed ones go to a quarantine."""
-    decoded = decoded_records(spark, data_dir)
     out = work_dir(spark, "decode")
-    quarantine_rows(decoded).write.parquet(f"{out}/quarantine")
-    return decode_columns(R.decodable(decoded))
+    staged = stage(decoded_records(spark, data_dir), f"{out}/staged", extra=["source_ts_ms", "headers"])
+    quarantine_rows(staged).write.parquet(f"{out}/quarantine")
+    return decode_columns(R.decodable(staged))
 
 
 def decode_columns(decoded: DataFrame) -> DataFrame:

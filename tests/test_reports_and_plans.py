@@ -129,3 +129,26 @@ def test_out_of_order_window_is_partitioned_by_arrival_chunk(spark, data_dir):
 def test_comment_votes_count_never_builds_pairs(spark, data_dir):
     text = plan(qa.comment_votes_count(spark, data_dir))
     assert text.count("HashAggregate") >= 4
+
+
+def test_replication_lag_matches_exact_statistics(spark, data_dir):
+    import numpy as np
+
+    from rowtide.operators import records as R
+
+    got = {r["topic"]: r for r in logs.replication_lag(spark, data_dir).collect()}
+    decoded = R.decode(replication.change_log(spark, data_dir).where(~R.is_heartbeat()))
+    lags = (
+        decoded.where("reason IS NULL AND source_ts_ms IS NOT NULL")
+        .select("topic", ((F.unix_micros("arrived_at") - F.col("source_ts_ms") * 1000) / 1e6).alias("lag"))
+        .toPandas()
+    )
+    assert set(got) == set(lags["topic"])
+    for topic, group in lags.groupby("topic"):
+        values = np.sort(group["lag"].to_numpy())
+        r = got[topic]
+        assert r["records"] == len(values)
+        assert r["max_lag_s"] == pytest.approx(values[-1])
+        for q, col in ((0.5, "p50_lag_s"), (0.95, "p95_lag_s")):
+            rank = np.searchsorted(values, r[col], side="left")
+            assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
