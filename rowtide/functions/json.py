@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.specs import PAYLOAD_SCHEMA
+from rowtide.specs import PAYLOAD_SCHEMA, SOURCE_SCHEMA
 
 
 def object_keys(text: Column | str) -> Column:
@@ -37,3 +37,18 @@ def as_string_map(text: Column | str) -> Column:
     """A JSON object as MAP<STRING,STRING>: strings unquoted, other values as JSON text, null as NULL."""
     text = F.col(text) if isinstance(text, str) else text
     return F.from_json(text, "MAP<STRING,STRING>")
+
+
+def object_map(text: Column | str) -> Column:
+    """A complete JSON object as MAP<STRING,STRING> (NULL otherwise), parsed once.
+
+    Strings come unquoted, nested objects and arrays as their JSON text, numbers as
+    written, JSON null as NULL; a repeated field keeps its last value.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.rtrim(text).endswith("}"), F.from_json(text, "MAP<STRING,STRING>"))
+
+
+def source(text: Column) -> Column:
+    """Parse an envelope's source object (a short JSON text)."""
+    return F.from_json(text, SOURCE_SCHEMA)

@@ -57,9 +57,18 @@ def live(state: DataFrame) -> DataFrame:
 
 
 def with_typed_row(decoded: DataFrame, spec: TableSpec, row_schema: str | None = None) -> DataFrame:
-    """Add ``_r``: the new row state parsed once into the table's struct (NULL for deletes)."""
+    """Add ``_r``: the new row state typed as the table's struct (NULL for deletes).
+
+    Values come from the decoded ``row_map`` by casts, so the row's JSON is not
+    parsed again; a value that does not fit its column type becomes NULL. With
+    ``row_schema`` the row text is parsed with that schema instead.
+    """
     deleted = F.col("tombstone") | (F.col("op") == "d")
-    return decoded.withColumn("_r", F.when(~deleted, F.from_json(F.col("row"), row_schema or spec.struct())))
+    if row_schema is not None:
+        typed = F.from_json(F.col("row"), row_schema)
+    else:
+        typed = F.struct(*[F.col("row_map")[c.name].try_cast(c.dtype).alias(c.name) for c in spec.columns])
+    return decoded.withColumn("_r", F.when(~deleted, typed))
 
 
 def changes_from_typed(typed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -34,44 +34,49 @@ RAW_COLUMNS = ["pos", "topic", "key", "value", "headers", "arrived_at"]
 def decode(raw: DataFrame) -> DataFrame:
     """Add the decoded fields listed in the module docstring to every raw record.
 
-    Key and value are parsed once each into helper columns; every decoded field
-    derives from those, so no JSON text is parsed twice in one projection.
+    The value is parsed once, into a map of its top-level fields; an envelope's
+    short ``source`` and row objects are parsed from that map. Row values stay
+    text (``row_map``) until a table types them with casts, so a flat record's
+    JSON is never parsed twice.
     """
     df = raw.select(
         *[F.col(c) for c in raw.columns],
         J.object_keys("key").alias("_kk"),
         F.from_json(F.col("key"), "MAP<STRING,BIGINT>").alias("_km"),
-        J.payload("value").alias("_p"),
-        J.object_keys("value").alias("_vk"),
+        J.object_map("value").alias("_vm"),
     )
-    envelope = (
-        F.array_contains("_vk", "op")
-        & (F.array_contains("_vk", "after") | F.array_contains("_vk", "before"))
+    vm = F.col("_vm")
+    envelope = F.map_contains_key(vm, "op") & (F.map_contains_key(vm, "after") | F.map_contains_key(vm, "before"))
+    df = df.withColumn("_env", F.coalesce(envelope, F.lit(False))).withColumn(
+        "_src", F.when(F.col("_env"), J.source(vm["source"]))
     )
+    env = F.col("_env")
     tomb = F.col("value").isNull()
-    op = F.when(tomb, F.lit("d")).when(envelope, F.col("_p.op")).otherwise(F.col("_p.__op"))
-    row = F.when(envelope, F.col("_p.after")).when(~tomb, F.col("value"))
-    schema_row = F.when(F.col("_p.op") == "d", F.col("_p.before")).otherwise(F.col("_p.after"))
-    fields = F.when(envelope, J.object_keys(schema_row)).otherwise(F.col("_vk"))
+    op = F.when(tomb, F.lit("d")).when(env, vm["op"]).otherwise(vm["__op"])
+    schema_row = F.when(env, F.when(vm["op"] == "d", vm["before"]).otherwise(vm["after"]))
+    row_map = F.when(env, J.object_map(schema_row)).otherwise(F.map_filter(vm, lambda k, v: ~k.startswith("__")))
     key_reason = F.when(F.col("key").isNull(), F.lit("no_key")).when(F.col("_kk").isNull(), F.lit("bad_key"))
-    value_reason = F.when(~tomb & F.col("_vk").isNull(), F.lit("bad_value"))
-    key_id = F.when(F.size("_kk") == 1, F.element_at(F.map_values("_km"), 1))
+    value_reason = F.when(~tomb & vm.isNull(), F.lit("bad_value"))
+    single = F.size("_kk") == 1
+    df = df.withColumn("_rm", row_map)
     return df.select(
         *[F.col(c) for c in raw.columns],
         F.coalesce(key_reason, value_reason).alias("reason"),
-        key_id.alias("key_id"),
+        F.when(single, F.element_at(F.map_values("_km"), 1)).alias("key_id"),
+        F.when(single, F.col("_kk")[0]).alias("key_field"),
         tomb.alias("tombstone"),
-        F.coalesce(envelope, F.lit(False)).alias("envelope"),
+        env.alias("envelope"),
         op.alias("op"),
-        F.col("_p.before").alias("before"),
-        F.col("_p.after").alias("after"),
-        row.alias("row"),
-        F.col("_p.source.db").alias("src_db"),
-        F.col("_p.source.schema").alias("src_schema"),
-        F.col("_p.source.table").alias("src_table"),
-        F.when(envelope, F.col("_p.source.lsn")).otherwise(F.col("_p.__lsn")).alias("src_lsn"),
-        F.when(envelope, F.col("_p.source.ts_ms")).otherwise(F.col("_p.__source_ts_ms")).alias("source_ts_ms"),
-        J.row_fields(fields).alias("row_fields"),
+        F.when(env, vm["before"]).alias("before"),
+        F.when(env, vm["after"]).alias("after"),
+        F.when(env, vm["after"]).when(~tomb, F.col("value")).alias("row"),
+        F.col("_rm").alias("row_map"),
+        F.col("_src.db").alias("src_db"),
+        F.col("_src.schema").alias("src_schema"),
+        F.col("_src.table").alias("src_table"),
+        F.when(env, F.col("_src.lsn")).otherwise(vm["__lsn"].try_cast("bigint")).alias("src_lsn"),
+        F.when(env, F.col("_src.ts_ms")).otherwise(vm["__source_ts_ms"].try_cast("bigint")).alias("source_ts_ms"),
+        F.map_keys("_rm").alias("row_fields"),
     )
 
 
@@ -183,12 +188,11 @@ def keyed_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     Row columns come from the row (NULL for deletes); ``_pos`` is the record's pos
     and ``_deleted`` marks tombstones and delete envelopes. Keyless records give no row.
     """
-    parsed = F.from_json(F.col("row"), spec.struct())
     deleted = F.col("tombstone") | (F.col("op") == "d")
     key = spec.keys[0]
     return decodable(decoded).select(
         F.col("key_id").alias(key),
-        *[F.when(~deleted, parsed[c]).alias(c) for c in spec.value_columns],
+        *[F.when(~deleted, F.col("row_map")[c].try_cast(spec.column(c).dtype)).alias(c) for c in spec.value_columns],
         F.col("pos").alias("_pos"),
         deleted.alias("_deleted"),
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.functions import json as J
 from rowtide.operators import changes as C
@@ -183,8 +184,7 @@ def routed_changes(raw: DataFrame, pattern: str = ALL_TABLES_PATTERN, regex: str
     decoded = R.route(R.decode(R.subscribe(raw, pattern=pattern)), regex, replacement)
     recs = decoded if keep_invalid else R.decodable(decoded)
     deleted = F.col("tombstone") | (F.col("op") == "d")
-    key_field = J.object_keys("key")[0]
-    fields = F.map_filter(J.as_string_map(F.col("row")), lambda k, v: (k != key_field) & ~k.startswith("__"))
+    fields = F.map_filter(F.col("row_map"), lambda k, v: k != F.col("key_field"))
     extra = []
     if keep_invalid:
         bad = F.col("reason").isNotNull() | F.col("key_id").isNull()
@@ -251,7 +251,7 @@ def auto_create_targets(spark: SparkSession, data_dir: str) -> DataFrame:
                             LAST_PART_REGEX, "$1"))
         .where(F.col("row").isNotNull() & (F.col("op") != "d"))
         .groupBy("topic")
-        .agg(F.min(F.struct("pos", "row", J.object_keys("key")[0].alias("key_field"))).alias("_f"))
+        .agg(F.min(F.struct("pos", "row", "key_field")).alias("_f"))
         .select("topic", F.col("_f.row").alias("row"), F.col("_f.key_field").alias("key_field"))
         .collect()
     )
@@ -262,9 +262,11 @@ def auto_create_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         name = f"{target}_{out.rsplit('-', 1)[-1]}"
         created = not spark.catalog.tableExists(name)
         rows = state.where((F.col("target") == target) & ~F.col("_deleted"))
-        parsed = rows.select(F.col("id").alias(key_field), F.from_json(F.to_json("fields"), ddl).alias("r"))
-        value_cols = [c for c in parsed.select("r.*").columns if c != key_field and not c.startswith("__")]
-        typed = parsed.select(key_field, *[F.col("r")[c].alias(c) for c in value_cols])
+        inferred = [f for f in T.StructType.fromDDL(ddl).fields if f.name != key_field and not f.name.startswith("__")]
+        value_cols = [f.name for f in inferred]
+        typed = rows.select(
+            F.col("id").alias(key_field), *[F.col("fields")[f.name].try_cast(f.dataType).alias(f.name) for f in inferred]
+        )
         path = f"{out}/{target}"
         if created:
             typed.limit(0).write.parquet(path)

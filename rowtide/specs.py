@@ -21,6 +21,20 @@ CHANGE_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Source metadata of a change envelope.
+SOURCE_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.StringType()),
+        T.StructField("connector", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("db", T.StringType()),
+        T.StructField("schema", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("lsn", T.LongType()),
+        T.StructField("ts_ms", T.LongType()),
+    ]
+)
+
 # Fields of a change payload. An envelope carries op, before, after and source;
 # a flat record carries the row plus the metadata fields that start with "__".
 # before and after are read as JSON text so that each table can type them later.
