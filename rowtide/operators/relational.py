@@ -19,6 +19,7 @@ SMALL_LOOKUP_ROWS = 100_000
 
 
 def project(df: DataFrame, columns: Sequence[str], aliases: dict[str, str] | None = None) -> DataFrame:
+    """Chosen columns, renamed through ``aliases``; names resolve without regard to case."""
     aliases = aliases or {}
     return df.select(*[F.col(c).alias(aliases.get(c, c)) for c in columns])
 
@@ -32,7 +33,7 @@ def filter_equals(df: DataFrame, **values) -> DataFrame:
 
 
 def comments_above(comments: DataFrame, score: int) -> DataFrame:
-    return comments.where(F.col("Score") > score).select("Text", "CreationDate")
+    return project(comments.where(F.col("Score") > score), ["Text", "CreationDate"])
 
 
 def comments_with_score(comments: DataFrame, score: int) -> DataFrame:

@@ -261,3 +261,10 @@ def test_sort_desc_and_grouped_sum_truncate(spark):
     df = spark.createDataFrame([("a", 3_000_000), ("a", 1), ("b", 1_048_575)], "k STRING, v BIGINT")
     out = Q.sort_desc(Q.grouped_sum(df, ["k"], "v", 1048576, "mb"), "mb").collect()
     assert [(r["k"], r["mb"]) for r in out] == [("a", 2), ("b", 0)]
+
+
+def test_project_resolves_names_without_case_and_renames(spark):
+    df = spark.createDataFrame([(1, "hello", 5)], "Id INT, Text STRING, Score INT")
+    out = Q.project(df, ["text", "Score"], {"Score": "points"})
+    assert out.columns == ["text", "points"]
+    assert out.first()["text"] == "hello"
