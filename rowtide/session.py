@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate or target tables place them under this folder so
     that every executor can reach them. The setting is read from the session; a
-    cluster must name a shared file system there.
+    cluster must name a shared file system there. Only a local-mode session
+    (one JVM, so any folder is shared) that leaves it unset gets a fresh folder
+    of its own, recorded in the session so every later job uses the same one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="rowtide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
