@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.records import decodable
-from rowtide.session import shared_root
+from rowtide.session import per_group, shared_root
 from rowtide.specs import TableSpec
 
 MARKERS = ("_pos", "_deleted")
@@ -189,9 +189,9 @@ def schema_violations(decoded: DataFrame) -> DataFrame:
     """
     shared_root(decoded.sparkSession)
     recs = decodable(decoded).where(~F.col("tombstone")).select("pos", "topic", "row_fields").checkpoint(eager=True)
-    first = recs.groupBy("topic").agg(F.min(F.struct("pos", "row_fields")).alias("_f")).select(
+    first = per_group(recs.groupBy("topic").agg(F.min(F.struct("pos", "row_fields")).alias("_f")).select(
         "topic", F.col("_f.row_fields").alias("_schema")
-    )
+    ))
     unknown = F.array_sort(F.array_except(F.col("row_fields"), F.coalesce("_schema", F.array().cast("array<string>"))))
     return (
         recs.where(F.col("row_fields").isNotNull())
@@ -218,9 +218,9 @@ def schema_history(decoded: DataFrame, records_per_bucket: int = 1_000_000) -> D
         .select("topic", "pos", F.array_sort("row_fields").alias("fields"))
         .checkpoint(eager=True)
     )
-    stats = recs.groupBy("topic").agg(
+    stats = per_group(recs.groupBy("topic").agg(
         F.min("pos").alias("_lo"), F.max("pos").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
+    ))
     width = F.greatest(
         F.lit(1).cast("bigint"),
         ((F.col("_hi") - F.col("_lo")) / F.greatest(F.lit(1), F.ceil(F.col("_n") / records_per_bucket))).cast("bigint") + 1,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.session import per_group
+
 
 def topic_summary_parts(raw: DataFrame) -> DataFrame:
     """Mergeable per-topic partials: counts and ranges (distinct keys are counted separately)."""
@@ -46,10 +48,12 @@ def key_skew_profile(raw: DataFrame, rare: float = 0.0001, dominant: float = 0.0
     """Each key's share of its topic's records, classed rare, middling or dominant.
 
     Counts are combined map-side, so a hot key does not load one task; topic
-    totals are a small per-topic frame joined back on the topic.
+    totals are a small per-topic frame, counted straight from the log and
+    broadcast to the per-key counts.
     """
-    per_key = raw.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
+    keyed = raw.where(F.col("key").isNotNull())
+    per_key = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = per_group(keyed.groupBy("topic").agg(F.count(F.lit(1)).alias("_total")))
     share = F.col("records") / F.col("_total")
     return per_key.join(totals, "topic").select(
         "topic", "key", "records", share.alias("share"),

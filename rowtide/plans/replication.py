@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from rowtide.functions import json as J
 from rowtide.operators import changes as C
 from rowtide.operators import records as R
-from rowtide.session import scalar, table_path, work_dir
+from rowtide.session import per_group, scalar, table_path, work_dir
 from rowtide.sources.changelog import read_changes
 from rowtide.specs import DEPT, DREAM_ADDRESS, EMP, PERSON, TableSpec
 
@@ -204,15 +204,19 @@ def settle_targets(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per target: freeze the columns of its first row, stop at the first row with another field.
 
     Returns the settled state (with markers) and the stopped targets with the
-    offending pos. Both per-target frames are small and joined back by target.
+    offending pos. The two per-target frames hold one row per target and are
+    broadcast (after a row-count check), so no task holds a whole table's changes.
     """
     rows = changes.where(F.col("row_fields").isNotNull())
     first = rows.groupBy("target").agg(F.min(F.struct("_pos", "row_fields")).alias("_f")).select(
         "target", F.col("_f.row_fields").alias("_schema")
     )
+    first = per_group(first)
     bad = rows.join(first, "target").where(F.size(F.array_except("row_fields", "_schema")) > 0)
-    stops = bad.groupBy("target").agg(F.min("_pos").alias("stopped_at"))
-    kept = changes.join(stops, "target", "left").where(F.col("stopped_at").isNull() | (F.col("_pos") < F.col("stopped_at")))
+    stops = per_group(bad.groupBy("target").agg(F.min("_pos").alias("stopped_at")))
+    kept = changes.join(stops, "target", "left").where(
+        F.col("stopped_at").isNull() | (F.col("_pos") < F.col("stopped_at"))
+    )
     state = C.apply_changes(kept.select("target", "id", "_pos", "_deleted", "fields"), ["target", "id"])
     return state, stops
 

@@ -66,6 +66,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Most rows a per-group frame (one row per topic or target) may hold and still be broadcast.
+PER_GROUP_ROWS = 100_000
+
+
+def per_group(df: DataFrame, max_rows: int = PER_GROUP_ROWS) -> DataFrame:
+    """Checkpoint a per-group aggregate and broadcast it once its row count is checked.
+
+    Topics and targets are few, and one may own a large share of the log. A
+    shuffle join on such a key alone would send each group's rows to a single
+    task; broadcasting the small per-group side leaves the large side where it
+    is. The checkpoint computes the aggregate once for both the count and the join.
+    """
+    shared_root(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)
+
+
 def scalar(df: DataFrame, column: str):
     """The single value of a one-row aggregate, fetched to the driver."""
     row = df.select(column).first()

@@ -152,3 +152,22 @@ def test_replication_lag_matches_exact_statistics(spark, data_dir):
         for q, col in ((0.5, "p50_lag_s"), (0.95, "p95_lag_s")):
             rank = np.searchsorted(values, r[col], side="left")
             assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
+
+
+def test_per_topic_joins_broadcast_even_when_size_estimates_are_large(spark, data_dir):
+    # With automatic broadcasts off the planner would shuffle both sides on the topic alone,
+    # sending each topic's records to one task; the per-topic side must still be broadcast.
+    from rowtide.operators import logstats
+
+    raw = replication.change_log(spark, data_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [
+            plan(logstats.key_skew_profile(raw)),
+            plan(C.schema_violations(replication.decoded_records(spark, data_dir))),
+            plan(replication.settle_targets(replication.routed_changes(raw))[0]),
+        ]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for text in texts:
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
