@@ -68,3 +68,48 @@ def reconcile(source: DataFrame, replicas: DataFrame, keys: Sequence[str], colum
         "replica_id", *keys, status.alias("status"),
         F.when(status == "different", diff).otherwise(empty).alias("differing"),
     ).where(F.col("status").isNotNull())
+
+
+def _bucket_sums(df: DataFrame, keys: Sequence[str], columns: Sequence[str], buckets: int, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and exact sums of 64-bit row hashes per key-hash bucket.
+
+    The NULL mask joins the hash, so NULL in one column and a value in another never
+    hash like the swapped row. Decimal sums cannot overflow and do not depend on order.
+    """
+    cols = [*keys, *columns]
+    row_hash = F.xxhash64(F.array(*[F.col(c).isNull() for c in cols]), *cols)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return df.groupBy(*by, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("s")
+    )
+
+
+def checksums(source: DataFrame, replicas: DataFrame, replica_ids: Sequence[str], keys: Sequence[str],
+              columns: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Per replica: live rows and whether they equal the source, found from checksums.
+
+    A cheap check before ``reconcile``. Each side is reduced map-side to ``buckets``
+    (count, checksum) pairs, so a replica of any size sends only those rows to the
+    comparison. ``differing_buckets`` is the number of key-hash buckets whose rows
+    differ. It tells a targeted diff how much of the key space it must read. Replica
+    ids come from the caller (members, so one without rows shows as all missing)
+    and from the replica rows themselves.
+    """
+    types = {f.name: f.dataType for f in source.schema.fields}
+    live_rows = replicas.where(~F.col("_deleted")).select(
+        "replica_id", *[F.col(c).cast(types[c]).alias(c) for c in [*keys, *columns]]
+    )
+    ids = sorted(set(replica_ids) | {r[0] for r in replicas.select("replica_id").distinct().collect()})
+    src = _bucket_sums(source, keys, columns, buckets).withColumn(
+        "replica_id", F.explode(F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<string>"))
+    )
+    rep = _bucket_sums(live_rows, keys, columns, buckets, by=["replica_id"])
+    j = src.select("replica_id", "bucket", F.col("n").alias("sn"), F.col("s").alias("ss")).join(
+        rep.select("replica_id", "bucket", F.col("n").alias("rn"), F.col("s").alias("rs")), ["replica_id", "bucket"], "full_outer"
+    )
+    differs = ~F.col("sn").eqNullSafe(F.col("rn")) | ~F.col("ss").eqNullSafe(F.col("rs"))
+    return j.groupBy("replica_id").agg(
+        F.coalesce(F.sum("sn"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("rn"), F.lit(0)).cast("bigint").alias("replica_rows"),
+        F.count_if(differs).cast("bigint").alias("differing_buckets"),
+    ).withColumn("in_sync", F.col("differing_buckets") == 0)

@@ -41,6 +41,8 @@ def replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         seed.write.parquet(f"{path}/seed")
         C.apply_changes(later, PERSON.keys, state=spark.read.parquet(f"{path}/seed")).write.parquet(f"{path}/state")
         parts.append(C.live(spark.read.parquet(f"{path}/state")).select(F.lit(rid).alias("replica_id"), "id", *PERSON_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], f"replica_id STRING, id BIGINT, {', '.join(c + ' STRING' for c in PERSON_COLUMNS)}")
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -60,3 +62,9 @@ def replica_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, extra and differing person ids of each replica against the source."""
     return RP.reconcile(load(spark, data_dir, "person_src"), load(spark, data_dir, "person_replica"), ["id"], PERSON_COLUMNS)
+
+
+def replica_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member replica (and any replica holding rows): row counts and checksum agreement with the source."""
+    return RP.checksums(load(spark, data_dir, "person_src"), load(spark, data_dir, "person_replica"),
+                        member_ids(spark, data_dir), ["id"], PERSON_COLUMNS)

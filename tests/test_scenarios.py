@@ -268,3 +268,50 @@ def test_project_resolves_names_without_case_and_renames(spark):
     out = Q.project(df, ["text", "Score"], {"Score": "points"})
     assert out.columns == ["text", "points"]
     assert out.first()["text"] == "hello"
+
+
+def test_replica_checksums_agree_with_a_row_by_row_comparison(spark):
+    from rowtide.operators import replicas as RP
+
+    # Made-up people; NULLs and a value moved between columns are the odd rows.
+    src_rows = [(1, "Ana", "Lima", "a@x.test"), (2, None, "Reis", "b@x.test"), (3, "Rui", None, None), (4, "Eva", "Eva", "e@x.test")]
+    source = spark.createDataFrame(src_rows, "id BIGINT, first_name STRING, last_name STRING, email STRING")
+
+    def rep(rid, rows, deleted=()):
+        return [(rid, *r, 10, False) for r in rows] + [(rid, *r, 11, True) for r in deleted]
+
+    same = rep("same", list(reversed(src_rows)), deleted=[(9, "Old", "Row", "o@x.test")])
+    changed = rep("changed", [src_rows[0], (2, None, "Reis", "B@x.test"), *src_rows[2:]])
+    missing = rep("missing", src_rows[:3], deleted=[src_rows[3]])
+    swapped = rep("swapped", [*src_rows[:2], (3, None, "Rui", None), src_rows[3]])
+    extra = rep("extra", [*src_rows, (5, "New", "Row", "n@x.test")])
+    replicas = spark.createDataFrame(
+        same + changed + missing + swapped + extra,
+        "replica_id STRING, id BIGINT, first_name STRING, last_name STRING, email STRING, _pos BIGINT, _deleted BOOLEAN")
+    cols = ["first_name", "last_name", "email"]
+    got = {r["replica_id"]: r for r in RP.checksums(source, replicas, ["empty", "same"], ["id"], cols, buckets=4).collect()}
+
+    want = {r for r in src_rows}
+    for rid in ["same", "changed", "missing", "swapped", "extra", "empty"]:
+        live = {tuple(r[1:5]) for r in same + changed + missing + swapped + extra if r[0] == rid and not r[6]}
+        row = got[rid]
+        assert row["source_rows"] == len(want) and row["replica_rows"] == len(live), rid
+        assert row["in_sync"] == (live == want), rid
+        assert (row["differing_buckets"] > 0) == (live != want), rid
+
+
+def test_replica_checksums_match_the_full_reconcile(spark, data_root):
+    from rowtide.plans import replicas as plans
+
+    data_dir = f"{data_root}/sf0.01"
+    sums = {r["replica_id"]: r for r in plans.replica_checksums(spark, data_dir).collect()}
+    diffs = {r["replica_id"]: r["n"] for r in plans.replica_reconcile(spark, data_dir).groupBy("replica_id").count()
+             .withColumnRenamed("count", "n").collect()}
+    live = {r["replica_id"]: r["count"] for r in spark.read.parquet(f"{data_dir}/person_replica.parquet")
+            .where("NOT _deleted").groupBy("replica_id").count().collect()}
+    assert set(plans.member_ids(spark, data_dir)) <= set(sums)
+    for rid, row in sums.items():
+        assert row["replica_rows"] == live.get(rid, 0)
+        # A member without rows is all missing; reconcile lists only replicas that hold rows.
+        assert row["in_sync"] == (rid in live and diffs.get(rid, 0) == 0)
+        assert row["differing_buckets"] <= 64
