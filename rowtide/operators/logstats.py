@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.session import per_group
+from rowtide.session import per_group, shared_root
 
 
 def topic_summary_parts(raw: DataFrame) -> DataFrame:
@@ -74,18 +74,28 @@ def approx_keys(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-def out_of_order(raw: DataFrame, chunk: str = "hour") -> DataFrame:
+def out_of_order(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Records that arrived after a record of the same topic and key with a higher pos.
 
     ``overtaken_by`` is the highest pos among rows of the key that arrived strictly
-    earlier. Arrival time is cut into chunks: a window inside each (topic, key,
-    chunk) finds earlier rows of the same chunk, and a running maximum over the
-    small per-chunk summary covers earlier chunks. A hot key is thereby spread
-    over many tasks.
+    earlier; rows without an arrival time take no part. The records are
+    range-partitioned by (topic, key, arrival time). Range bounds are sampled by
+    row count, so a hot key's arrivals are cut into many ranges of similar size
+    however short the time they span, and rows with equal arrival time always
+    share a range. A window inside each range finds earlier rows of the same
+    range, and a running maximum over the per-range summary (at most
+    ``partitions`` rows per key) covers earlier ranges. The tagged records are
+    checkpointed, so a retried task sees the same ranges.
     """
-    recs = raw.where(F.col("key").isNotNull()).select(
-        "topic", "key", "pos", "arrived_at", F.date_trunc(chunk, "arrived_at").alias("_chunk"),
-        F.unix_micros("arrived_at").alias("_t"),
+    spark = raw.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    recs = (
+        raw.where(F.col("key").isNotNull() & F.col("arrived_at").isNotNull())
+        .select("topic", "key", "pos", "arrived_at", F.unix_micros("arrived_at").alias("_t"))
+        .repartitionByRange(n, "topic", "key", "_t")
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     inner = Window.partitionBy("topic", "key", "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     recs = recs.withColumn("_in_chunk", F.max("pos").over(inner))

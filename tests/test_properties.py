@@ -103,3 +103,28 @@ def test_net_changes_give_the_same_table_as_all_changes(spark, changes):
         else:
             table[r["key_id"]] = json.loads(r["row"])
     assert table == final
+
+
+def test_out_of_order_matches_brute_force_with_a_hot_key(spark):
+    from rowtide.operators import logstats
+
+    # Made-up log: key "hot" holds most rows, many share an arrival time, one copy is redelivered,
+    # and a NULL key and a NULL arrival are mixed in.
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(300):
+        rows.append(("t", "hot", i, base + dt.timedelta(seconds=(i * 7919) % 97)))
+    rows += [("t", "cold", 1, base + dt.timedelta(seconds=5)), ("t", "cold", 2, base + dt.timedelta(seconds=3)),
+             ("t", "hot", 150, base + dt.timedelta(seconds=200)), ("u", "hot", 9, base),
+             ("t", None, 500, base), ("t", "hot", 400, None)]
+    df = spark.createDataFrame(rows, "topic STRING, key STRING, pos BIGINT, arrived_at TIMESTAMP")
+    want = []
+    for topic, key, pos, at in rows:
+        if key is None or at is None:
+            continue
+        earlier = [p for t, k, p, a in rows if t == topic and k == key and a is not None and a < at and p > pos]
+        if earlier:
+            want.append((topic, key, pos, at, max(earlier)))
+    for parts in (1, 3, 8):
+        got = [tuple(r) for r in logstats.out_of_order(df, partitions=parts).collect()]
+        assert sorted(got) == sorted(want), parts
