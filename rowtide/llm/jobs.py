@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.llm.benchmark_leaks import find_leaks
 from rowtide.llm.near_duplicates import near_duplicate_groups
+from rowtide.llm.nearest_vectors import nearest_vectors
 from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
 from rowtide.llm.repeated_passages import cut_repeated_passages
 from rowtide.llm.source_mixing import mix_sources
@@ -52,11 +55,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(load(spark, data_dir, "documents"), vocabulary, limit=2048)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items stand in which documents, and by how many edits they differ."""
+    found = find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order of the documents in which large sources weigh less than their size."""
     return mix_sources(load(spark, data_dir, "documents"), smoothing=0.5, seed=1)
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return nearest_vectors(load(spark, data_dir, "embeddings"), asks=F.col("vec_id") % 50 == 0, k=5)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return judge_urls(load(spark, data_dir, "pages"), URL_RULES)

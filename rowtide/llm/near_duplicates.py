@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import texts
-from rowtide.llm.components import components
+from rowtide.llm.components import components, saved
 from rowtide.session import shared_root, work_dir
 
 BANDS, ROWS = 28, 5
@@ -183,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
     texts_of.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, f"id {id_type}, regions binary").dropDuplicates(["id"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    links, seen, leads = None, None, 1
+    links, seen, roots, leads = None, None, None, 1
     while True:
         # Some members of each bucket are compared with all others of it that are in another group.
         place = F.pmod(F.xxhash64("id", "bucket"), F.lit(leads))
@@ -192,18 +192,18 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
         lead = lead.join(of, (lead["bucket"] == of["at"]) & (lead["lead"] == of["lead"])).select("bucket", of["lead"], "lead_root", "lead_words")
         met = waiting.join(lead, "bucket").where("root != lead_root and least(words, lead_words) + 4 >= {} * (greatest(words, lead_words) - 4)".format(threshold))
         pairs = met.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        pairs = (pairs.join(seen, ["a", "b"], "left_anti") if seen is not None else pairs).checkpoint()
-        found = similar(pairs, sets, threshold, id_type).checkpoint()
+        pairs = saved(pairs.join(seen, ["a", "b"], "left_anti") if seen is not None else pairs, f"{path}/pairs-{leads}")
+        found = saved(similar(pairs, sets, threshold, id_type), f"{path}/links-{leads}")
         seen = pairs if seen is None else seen.union(pairs)
         links = found if links is None else links.union(found)
         rest = waiting.join(lead.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
-        roots = components(links)
+        roots = components(links) if roots is None or not found.isEmpty() else roots
         rest = rest.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         several = rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
-        waiting = rest.join(several, "bucket").select("bucket", "id", "words", "root").checkpoint()
+        waiting = saved(rest.join(several, "bucket").select("bucket", "id", "words", "root"), f"{path}/waiting-{leads}")
         if waiting.isEmpty():
             break
-        leads *= 2
+        leads *= 4
 
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
     grouped = firsts.join(roots.withColumnRenamed("id", "first"), "first", "left").join(degree, "first", "left")

@@ -122,7 +122,8 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, most_ro
     return fit_grades(rows, found["grade"].to_numpy().astype(np.int64), n_grades)
 
 
-_remembered: dict[int, dict[str, float]] = {}
+#: Of each broadcast model the feature weights that a worker has looked up.
+_remembered: dict[int, tuple[np.ndarray, dict[str, float]]] = {}
 
 
 def _scorer(model: GradeModel, spark):
@@ -131,7 +132,7 @@ def _scorer(model: GradeModel, spark):
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         weights = shared.value
-        known = _remembered.setdefault(id(weights), {})
+        known = _remembered.setdefault(id(weights), (weights, {}))[1]
         out = []
         for text in column:
             found = features(text.as_py())
@@ -142,7 +143,8 @@ def _scorer(model: GradeModel, spark):
             out.append(sum(known[f] for f in sorted(found)))
         return pa.array(out, pa.float64())
 
-    return score
+    # A filter on the score would otherwise read every text a second time.
+    return score.asNondeterministic()
 
 
 def grade_texts(docs: DataFrame, model: GradeModel | None, least_grade: int = 2, least_chance: float = 0.5, text_column: str = "text") -> DataFrame:
