@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.benchmark_leaks import find_leaks
+from rowtide.llm.fluency import score_fluency
 from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
 from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
@@ -49,6 +50,11 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_texts(docs, model).select("row.doc_id", "expected_grade", "chance", "keep")
 
 
+def wording_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual the wording of each document is within the corpus."""
+    return score_fluency(load(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of each document, and whether it exceeds a context of 2,048."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
