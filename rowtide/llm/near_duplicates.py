@@ -28,6 +28,13 @@ from rowtide.session import shared_root, work_dir
 BANDS, ROWS = 28, 5
 SHINGLE_WORDS = 5
 
+#: 1,024 bits, each the parity of the number of regions that fall on it. Every bit in which two texts
+#: differ stands for a region that only one of them has, so a count of bits rules out most pairs.
+PARITY = tuple(f"parity_{i}" for i in range(16))
+
+#: Members of a bucket that are compared with all others in each pass; in the last pass every one is.
+LEADS = (1, 32, 1 << 30)
+
 #: Rank up to which the first darts are thrown; each later throw doubles it.
 _FIRST_RANK = 2.0**-8
 
@@ -97,6 +104,14 @@ def signatures(regions: np.ndarray, row: np.ndarray, rows: int, size: int) -> np
     return best.reshape(rows, size)
 
 
+def parities(regions: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row the parity of the regions that fall on each bit."""
+    bits = np.zeros(rows * len(PARITY), np.uint64)
+    place = (regions >> np.uint64(6)) % np.uint64(len(PARITY))
+    np.bitwise_xor.at(bits, row * len(PARITY) + place.astype(np.int64), np.uint64(1) << (regions & np.uint64(63)))
+    return bits.view(np.int64).reshape(rows, len(PARITY))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.chunks(batches, "text"):
         ends, data = texts.utf8(batch.column("text"))
@@ -124,12 +139,14 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in texts.chunks(batches, "text"):
         ends, data = texts.utf8(batch.column("text"))
         shingle, row, _ = shingles(data, ends)
-        short = (row.astype(np.uint64) << np.uint64(32)) | (counted(shingle, row) >> np.uint64(32))
+        regions = counted(shingle, row)
+        short = (row.astype(np.uint64) << np.uint64(32)) | (regions >> np.uint64(32))
         short.sort()
         edges = np.searchsorted(short, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(32))
         values = short.astype(np.uint32)
         sets = [values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "regions"])
+        parity = parities(regions, row, batch.num_rows)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary()), *map(pa.array, parity.T.copy())], ["id", "regions", *PARITY])
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,36 +191,40 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
     firsts = sketch.where("words > 0").groupBy("text_1", "text_2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
 
     # One member for each distinct text; buckets with a single one link nothing.
-    members = sketch.join(firsts.select(F.col("first").alias("id")).distinct(), "id").select("id", "words", F.posexplode("bands").alias("band", "bucket"))
-    members = members.select("id", "words", F.xxhash64("band", "bucket").alias("bucket")).distinct()
+    members = sketch.join(firsts.select(F.col("first").alias("id")).distinct(), "id").select("id", F.posexplode("bands").alias("band", "bucket"))
+    members = members.select("id", F.xxhash64("band", "bucket").alias("bucket")).distinct()
     crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members.join(crowded, "bucket").write.parquet(f"{path}/members")
-    waiting = spark.read.parquet(f"{path}/members").withColumn("root", F.col("id"))
-    wanted = waiting.select("id").distinct()
-    texts_of.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, f"id {id_type}, regions binary").dropDuplicates(["id"]).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
-    links, seen, roots, leads = None, None, None, 1
-    while True:
+    members = saved(members.join(crowded, "bucket"), f"{path}/members")
+    wanted = texts_of.join(members.select("id").distinct(), "id", "left_semi")
+    schema = f"id {id_type}, regions binary, " + ", ".join(f"{p} long" for p in PARITY)
+    sets = saved(wanted.mapInArrow(_shingle_sets, schema).dropDuplicates(["id"]), f"{path}/sets")
+    waiting = saved(members.join(sets.select("id", (F.octet_length("regions") / 4).alias("size"), *PARITY), "id").withColumn("root", F.col("id")), f"{path}/waiting")
+
+    links, seen, roots = None, None, None
+    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"lead_{p}"))) for p in PARITY), F.lit(0))
+    # At the threshold, so large a share of the regions of both texts is in one of them only.
+    alike = apart <= F.lit((1 - threshold) / (1 + threshold)) * (F.col("size") + F.col("lead_size")) + F.lit(1e-9)
+    alike &= F.least("size", "lead_size") >= F.lit(threshold - 1e-9) * F.greatest("size", "lead_size")
+    for turn, leads in enumerate(LEADS):
         # Some members of each bucket are compared with all others of it that are in another group.
         place = F.pmod(F.xxhash64("id", "bucket"), F.lit(leads))
-        lead = waiting.groupBy("bucket", place.alias("place")).agg(F.min("id").alias("lead"))
-        of = waiting.select(F.col("bucket").alias("at"), F.col("id").alias("lead"), F.col("root").alias("lead_root"), F.col("words").alias("lead_words"))
-        lead = lead.join(of, (lead["bucket"] == of["at"]) & (lead["lead"] == of["lead"])).select("bucket", of["lead"], "lead_root", "lead_words")
-        met = waiting.join(lead, "bucket").where("root != lead_root and least(words, lead_words) + 4 >= {} * (greatest(words, lead_words) - 4)".format(threshold))
-        pairs = met.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        pairs = saved(pairs.join(seen, ["a", "b"], "left_anti") if seen is not None else pairs, f"{path}/pairs-{leads}")
-        found = saved(similar(pairs, sets, threshold, id_type), f"{path}/links-{leads}")
+        chosen = waiting.groupBy("bucket", place.alias("place")).agg(F.min("id").alias("id")).select("bucket", "id")
+        lead = waiting.join(chosen, ["bucket", "id"]) if turn < len(LEADS) - 1 else waiting
+        lead = lead.select("bucket", *[F.col(c).alias(f"lead_{c}") for c in ("id", "root", "size", *PARITY)])
+        met = waiting.join(lead, "bucket").where((F.col("root") != F.col("lead_root")) & alike)
+        pairs = met.select(F.least("id", "lead_id").alias("a"), F.greatest("id", "lead_id").alias("b")).distinct()
+        pairs = saved(pairs.join(seen, ["a", "b"], "left_anti") if seen is not None else pairs, f"{path}/pairs-{turn}")
+        found = saved(similar(pairs, sets, threshold, id_type), f"{path}/links-{turn}")
         seen = pairs if seen is None else seen.union(pairs)
         links = found if links is None else links.union(found)
-        rest = waiting.join(lead.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
         roots = components(links) if roots is None or not found.isEmpty() else roots
-        rest = rest.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        if turn == len(LEADS) - 1:
+            break
+        rest = waiting.join(chosen, ["bucket", "id"], "left_anti").drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         several = rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
-        waiting = saved(rest.join(several, "bucket").select("bucket", "id", "words", "root"), f"{path}/waiting-{leads}")
+        waiting = saved(rest.join(several, "bucket"), f"{path}/waiting-{turn}")
         if waiting.isEmpty():
             break
-        leads *= 4
 
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
     grouped = firsts.join(roots.withColumnRenamed("id", "first"), "first", "left").join(degree, "first", "left")
