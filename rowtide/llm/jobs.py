@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.benchmark_leaks import find_leaks
 from rowtide.llm.fluency import score_fluency
+from rowtide.llm.main_text import extract_main_text, train_extractor
 from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
 from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
@@ -80,3 +81,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return judge_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what stands around it."""
+    found = extract_main_text(load(spark, data_dir, "pages"), train_extractor(spark))
+    return found.select("row.page_id", "row.url", "text", "n_chars")

@@ -255,45 +255,53 @@ def _repeated_windows(strings: DataFrame, length: int, path: str, widths: tuple[
     return found.union(back.select("of1", "of2", F.col("begin") + F.col("offset"), F.col("end") + F.col("offset")))
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in texts.chunks(batches, "text"):
-        ends, data = texts.utf8(batch.column("text"))
-        removed, spans, kept = [], [], []
-        for i, runs in enumerate(batch.column("runs").to_pylist()):
-            raw, parts, last, cut, count = data[ends[i] : ends[i + 1]].tobytes(), [], 0, 0, 0
-            for run in sorted((r["begin"], r["end"]) for r in runs or []):
-                if run[0] > last or not count:
-                    count += 1
-                    parts.append(raw[last : run[0]])
-                    cut += run[1] - run[0]
-                    last = run[1]
-                elif run[1] > last:
-                    cut += run[1] - last
-                    last = run[1]
-            parts.append(raw[last:])
-            removed.append(cut)
-            spans.append(count)
-            kept.append(b"".join(parts))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("row"),
-                pa.array(ends[1:] - ends[:-1], pa.int64()),
-                pa.array(removed, pa.int64()),
-                pa.array(spans, pa.int64()),
-                pa.array(kept, pa.binary()),
-                pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
-            ],
-            ["row", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
-        )
-
-
-def cut_repeated_passages(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _cut_texts(whole_letters: bool) -> Callable:
+    def cut_runs(raw: bytes, runs: list[dict]) -> tuple[list[bytes], int, int]:
+        """The parts of ``raw`` outside all runs, the number of bytes inside, and of separate stretches."""
+        parts, last, cut, count = [], 0, 0, 0
+        for run in sorted((r["begin"], r["end"]) for r in runs):
+            if run[0] > last or not count:
+                count += 1
+                parts.append(raw[last : run[0]])
+                cut += run[1] - run[0]
+                last = run[1]
+            elif run[1] > last:
+                cut += run[1] - last
+                last = run[1]
+        return [*parts, raw[last:]], cut, count
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.chunks(batches, "text"):
+            ends, data = texts.utf8(batch.column("text"))
+            removed, spans, kept = [], [], []
+            for i, runs in enumerate(batch.column("runs").to_pylist()):
+                parts, cut, count = cut_runs(data[ends[i] : ends[i + 1]].tobytes(), runs or [])
+                removed.append(cut)
+                spans.append(count)
+                kept.append(b"".join(p.decode("utf-8", "ignore").encode() for p in parts) if whole_letters and cut else b"".join(parts))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row"),
+                    pa.array(ends[1:] - ends[:-1], pa.int64()),
+                    pa.array(removed, pa.int64()),
+                    pa.array(spans, pa.int64()),
+                    pa.array(kept, pa.binary()),
+                    pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+                ],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
+            )
+
+    return cut_all
+
+
+def cut_repeated_passages(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", whole_letters: bool = False) -> DataFrame:
     """Return ``row`` (the document's columns but the text), ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` and ``kept_sha256``.
 
     Every byte goes that a ``length``-byte string covers which also starts anywhere else, in
     the same document or in another. All occurrences go, the first included; strings are
     judged on the input, not on what is left. ``kept`` holds the remaining bytes, ``n_spans``
-    the number of removed stretches.
+    the number of removed stretches. A stretch may begin or end inside a letter of several
+    bytes; with ``whole_letters`` what is left of such a letter goes, too, so that ``kept`` is text.
 
     Texts are compared as UTF-8 bytes; a null or empty text has no bytes and loses none. Rows
     with equal texts lose all of them, from ``length`` bytes on, also if they share an id or
@@ -320,4 +328,12 @@ def cut_repeated_passages(docs: DataFrame, length: int = 200, id_column: str = "
     rows = docs.select(F.struct(*others).alias("row"), text.alias("text"), *[c.alias(k) for k, c in whose.items()])
     joined = rows.join(runs, ["id", "tag"], "left").select("row", "text", "runs")
     row_type = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(_cut_texts, f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return joined.mapInArrow(_cut_texts(whole_letters), f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+
+
+def without_repeated_passages(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with what ``cut_repeated_passages`` leaves of each text; a null text stays null."""
+    cut = cut_repeated_passages(docs, length, id_column, text_column, whole_letters=True)
+    # Only a text without bytes can have been null.
+    emptied = cut.withColumn("text", F.when(F.col("n_bytes") > 0, F.col("kept").cast("string")))
+    return emptied.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns])
