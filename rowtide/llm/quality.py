@@ -9,16 +9,15 @@ grade and the chance of a good one from the same number.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm import texts
 from rowtide.llm.texts import packed
 
 #: Rated rows used for training at most; those with the smallest hashed ids are taken.
@@ -30,25 +29,35 @@ FEATURES = 1 << 18
 #: A feature needs this many training rows, or its weight is noise.
 LEAST_ROWS = 8
 
-#: Different features whose weights a worker remembers.
-REMEMBERED = 500_000
-
-_TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+")
-
-
-def features(text: str | None) -> set[str]:
-    """Which words, numbers and marks a text holds, and how varied and how wordy it is."""
-    tokens = _TOKEN.findall((text or "").lower())
-    found = {t if t[0].isalpha() else "0" if t[0].isdigit() else t[:4] for t in tokens}
-    if tokens:
-        varied = 10 * len(set(tokens)) // len(tokens)
-        marks = 10 * sum(not t[0].isalpha() for t in tokens) // len(tokens)
-        found |= {f"variety {varied}", f"marks {marks}", f"size {len(tokens).bit_length()}"}
-    return found
-
-
-def _places(found: set[str]) -> list[int]:
-    return [xxhash.xxh32_intdigest(f) % FEATURES for f in found]
+#: Bytes of white space, letters, digits and marks. What is not ASCII counts as a letter.
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+_KINDS = np.full(256, _SIGN, np.uint8)
+_KINDS[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = _LETTER
+_KINDS[48:58] = _DIGIT
+
+
+def features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hashed place of every different feature: which words, numbers and marks a text holds, how varied and how wordy it is."""
+    kind, rows = _KINDS[data], len(ends) - 1
+    first = np.ones(len(data), bool)
+    first[1:] = kind[1:] != kind[:-1]
+    first[ends[:-1][ends[:-1] < len(data)]] = True
+    starts = np.flatnonzero(first)
+    stops, own = np.append(starts[1:], len(data)), kind[starts]
+    starts, stops, own = starts[own != _SPACE], stops[own != _SPACE], own[own != _SPACE]
+    # Long runs of marks are cut, and all numbers are one feature.
+    stops = np.where(own == _SIGN, np.minimum(stops, starts + 4), stops)
+    token = texts.SpanHash(texts.lowered(data)).spans(starts, stops)
+    token[own == _DIGIT] = 0
+    row = np.searchsorted(ends, starts, "right") - 1
+    found = np.unique((row.astype(np.uint64) << np.uint64(32)) | (token % np.uint64(FEATURES)))
+    row_of = (found >> np.uint64(32)).astype(np.int64)
+    size = np.bincount(row, minlength=rows)
+    some, least = np.flatnonzero(size), np.maximum(size, 1)
+    measures = [10 * np.bincount(row_of, minlength=rows) // least, 10 * np.bincount(row[own != _LETTER], minlength=rows) // least, np.ceil(np.log2(size + 1)).astype(np.int64)]
+    places = [texts.mixed((m[some] * 4 + i + 1).astype(np.uint64)) % np.uint64(FEATURES) for i, m in enumerate(measures)]
+    return np.concatenate([row_of, *[some] * len(places)]), np.concatenate([found & np.uint64(0xFFFFFFFF), *places]).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -109,9 +118,12 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, most_ro
     both = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).join(F.broadcast(taken), F.col("id") == F.col("rated"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [_places(features(t)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("grade"), pa.array(places, pa.list_(pa.int32()))], ["id", "grade", "places"])
+        for batch in texts.chunks(batches, "text"):
+            ends, data = texts.utf8(batch.column("text"))
+            row, place = features(data, ends)
+            edges = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))])
+            places = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(place[np.argsort(row, kind="stable")], pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("grade"), places], ["id", "grade", "places"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     # Ids may be repeated in the documents: the bound holds for the rows that are fetched, too.
@@ -122,26 +134,17 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, most_ro
     return fit_grades(rows, found["grade"].to_numpy().astype(np.int64), n_grades)
 
 
-#: Of each broadcast model the feature weights that a worker has looked up.
-_remembered: dict[int, tuple[np.ndarray, dict[str, float]]] = {}
-
-
-def _scorer(model: GradeModel, spark):
+def _scorer(model: GradeModel, spark: SparkSession) -> Callable:
+    """The sum of the weights of each text's features."""
     shared = spark.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        weights = shared.value
-        known = _remembered.setdefault(id(weights), (weights, {}))[1]
-        out = []
-        for text in column:
-            found = features(text.as_py())
-            if not found <= known.keys():
-                if len(known) > REMEMBERED:
-                    known.clear()
-                known.update((f, float(weights[xxhash.xxh32_intdigest(f) % FEATURES])) for f in found - known.keys())
-            out.append(sum(known[f] for f in sorted(found)))
-        return pa.array(out, pa.float64())
+        found = []
+        for batch in texts.chunks([pa.RecordBatch.from_arrays([column], ["text"])], "text"):
+            row, place = features(*reversed(texts.utf8(batch.column("text"))))
+            found.append(np.bincount(row, shared.value[place], minlength=batch.num_rows))
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     # A filter on the score would otherwise read every text a second time.
     return score.asNondeterministic()
