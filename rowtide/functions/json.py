@@ -9,44 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.specs import PAYLOAD_SCHEMA, SOURCE_SCHEMA
-
-
-def object_keys(text: Column | str) -> Column:
-    """Top-level field names of a JSON object, or NULL when ``text`` is not a complete object."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(F.rtrim(text).endswith("}"), F.json_object_keys(text))
-
-
-def is_object(text: Column | str) -> Column:
-    return object_keys(text).isNotNull()
-
-
-def payload(value: Column | str) -> Column:
-    """Parse a change payload once: envelope fields and flat metadata fields."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, PAYLOAD_SCHEMA)
-
-
-def row_fields(keys: Column) -> Column:
-    """Row field names without the flat metadata fields (those starting with "__")."""
-    return F.filter(keys, lambda k: ~k.startswith("__"))
-
-
-def as_string_map(text: Column | str) -> Column:
-    """A JSON object as MAP<STRING,STRING>: strings unquoted, other values as JSON text, null as NULL."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, "MAP<STRING,STRING>")
+from rowtide.specs import SOURCE_SCHEMA
 
 
 def object_map(text: Column | str) -> Column:
     """A complete JSON object as MAP<STRING,STRING> (NULL otherwise), parsed once.
 
     Strings come unquoted, nested objects and arrays as their JSON text, numbers as
-    written, JSON null as NULL; a repeated field keeps its last value.
+    written, JSON null as NULL; a repeated field keeps its last value. White space may
+    follow the object, anything else may not: the parser ignores what comes after a value,
+    so the text is read inside a list whose end is checked.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(F.rtrim(text).endswith("}"), F.from_json(text, "MAP<STRING,STRING>"))
+    inside = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), "v ARRAY<MAP<STRING,STRING>>, end INT")
+    return F.when((inside["end"] == 1) & (F.size(inside["v"]) == 1), inside["v"][0])
 
 
 def source(text: Column) -> Column:

@@ -6,23 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Canonical GUID text: 8-4-4-4-12 hexadecimal digits, either case, no braces.
-GUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
-
-# Spark collation that ignores case and trailing blanks.
-CASE_BLIND_RTRIM = "UTF8_LCASE_RTRIM"
+GUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 
 def is_guid(c: Column) -> Column:
     return c.rlike(GUID_PATTERN)
 
 
-def collated(c: Column, collation: str = CASE_BLIND_RTRIM) -> Column:
-    """``c`` under a declared collation, so equality, grouping and sorting follow it."""
-    return F.collate(c, collation)
-
-
 def fold_case_rtrim(c: Column) -> Column:
-    """The canonical form of a string under the case-blind, trailing-blank-blind collation."""
+    """The form in which strings are equal that differ only in case and trailing blanks."""
     return F.lower(F.rtrim(c))
 
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.records import decodable
+from rowtide.operators.records import decodable, fitting, is_delete
 from rowtide.session import per_group, shared_root
 from rowtide.specs import TableSpec
 
@@ -60,10 +60,10 @@ def with_typed_row(decoded: DataFrame, spec: TableSpec, row_schema: str | None =
     """Add ``_r``: the new row state typed as the table's struct (NULL for deletes).
 
     Values come from the decoded ``row_map`` by casts, so the row's JSON is not
-    parsed again; a value that does not fit its column type becomes NULL. With
+    parsed again; ``fitting`` has sorted out values that do not fit their column type. With
     ``row_schema`` the row text is parsed with that schema instead.
     """
-    deleted = F.col("tombstone") | (F.col("op") == "d")
+    deleted = is_delete()
     if row_schema is not None:
         typed = F.from_json(F.col("row"), row_schema)
     else:
@@ -76,7 +76,7 @@ def changes_from_typed(typed: DataFrame, spec: TableSpec) -> DataFrame:
 
     The key comes from the record key so that tombstones keep their identity.
     """
-    deleted = F.col("tombstone") | (F.col("op") == "d")
+    deleted = is_delete()
     key = spec.keys[0]
     return decodable(typed).select(
         F.col("key_id").cast(spec.column(key).dtype).alias(key),
@@ -87,8 +87,8 @@ def changes_from_typed(typed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def changes_from_rows(decoded: DataFrame, spec: TableSpec, row_schema: str | None = None) -> DataFrame:
-    """Keyed changes of one table from decoded records; row columns are NULL for deletes."""
-    return changes_from_typed(with_typed_row(decoded, spec, row_schema), spec)
+    """Keyed changes of one table from the decoded records that fit it; row columns are NULL for deletes."""
+    return changes_from_typed(with_typed_row(fitting(decoded, spec), spec, row_schema), spec)
 
 
 def unknown_fields(known: Sequence[str]):
@@ -101,7 +101,7 @@ def stop_position(decoded: DataFrame, known: Sequence[str]):
     Returns a one-row frame with ``stop_pos`` (NULL when no record violates).
     """
     bad = decodable(decoded).where(
-        F.col("row_fields").isNotNull() & (F.col("op") != "d") & (F.size(unknown_fields(known)) > 0)
+        F.col("row_fields").isNotNull() & ~is_delete() & (F.size(unknown_fields(known)) > 0)
     )
     return bad.agg(F.min("pos").alias("stop_pos"))
 

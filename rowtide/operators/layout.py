@@ -117,8 +117,12 @@ def sizes(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Row count and two order-free hash sums over ``columns``: equal bags give equal fingerprints."""
+    """Row count and two order-free hash sums over ``columns``: equal bags give equal fingerprints.
+
+    The hashes skip NULLs, so which columns are NULL is hashed, too.
+    """
     cols = [F.col(c) for c in sorted(columns)]
+    cols += [c.isNull() for c in cols]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),

@@ -10,6 +10,7 @@ A raw record has ``pos, topic, key, value, headers, arrived_at``; ``key`` and
 * ``op``           envelope op, flat ``__op``, or 'd' for a tombstone
 * ``before``/``after`` envelope rows as JSON text
 * ``row``          the new row state as JSON text: ``after`` of an envelope, the value of a flat record
+* ``source``, ``sent_ms`` an envelope's source object and time of sending as JSON text
 * ``src_*``        source metadata; ``source_ts_ms`` from ``source.ts_ms`` or ``__source_ts_ms``
 * ``row_fields``   field names of the row (after, or before for deletes), without "__" fields
 
@@ -41,7 +42,7 @@ def decode(raw: DataFrame) -> DataFrame:
     """
     df = raw.select(
         *[F.col(c) for c in raw.columns],
-        J.object_keys("key").alias("_kk"),
+        F.map_keys(J.object_map("key")).alias("_kk"),
         F.from_json(F.col("key"), "MAP<STRING,BIGINT>").alias("_km"),
         J.object_map("value").alias("_vm"),
     )
@@ -71,6 +72,8 @@ def decode(raw: DataFrame) -> DataFrame:
         F.when(env, vm["after"]).alias("after"),
         F.when(env, vm["after"]).when(~tomb, F.col("value")).alias("row"),
         F.col("_rm").alias("row_map"),
+        F.when(env, vm["source"]).alias("source"),
+        F.when(env, vm["ts_ms"]).alias("sent_ms"),
         F.col("_src.db").alias("src_db"),
         F.col("_src.schema").alias("src_schema"),
         F.col("_src.table").alias("src_table"),
@@ -85,6 +88,30 @@ def is_heartbeat(topic: Column | None = None) -> Column:
     return topic.startswith(HEARTBEAT_PREFIX)
 
 
+def is_delete() -> Column:
+    """Whether a decoded record removes its row: a tombstone, or an envelope with op 'd'. Never NULL."""
+    return F.col("tombstone") | (F.col("envelope") & F.col("op").eqNullSafe("d"))
+
+
+def fitting(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give a ``reason`` to the records that do not fit the table they are sent to.
+
+    'no_integer_key': the key is not the table's key field. 'no_envelope': the topic sends
+    envelopes and the value is none. 'bad_field': a value does not fit its column's type.
+    """
+    foreign_key = ~F.col("key_field").eqNullSafe(spec.keys[0]) | F.col("key_id").isNull()
+    misfit = F.lit(False)
+    for c in spec.columns:
+        sent = F.col("row_map")[c.name]
+        misfit = misfit | (sent.isNotNull() & sent.try_cast(c.dtype).isNull())
+    reason = (
+        F.when(foreign_key, F.lit("no_integer_key"))
+        .when(F.lit(spec.enveloped) & ~F.col("tombstone") & ~F.col("envelope"), F.lit("no_envelope"))
+        .when(~is_delete() & F.coalesce(misfit, F.lit(False)), F.lit("bad_field"))
+    )
+    return decoded.withColumn("reason", F.coalesce("reason", reason))
+
+
 def decodable(decoded: DataFrame) -> DataFrame:
     """Records with a valid one-field integer key and a NULL or complete-object value."""
     return decoded.where(F.col("reason").isNull() & F.col("key_id").isNotNull())
@@ -127,16 +154,30 @@ def route(df: DataFrame, regex: str, replacement: str, column: str = "topic") ->
     return df.withColumn(column, routed_name(F.col(column), regex, replacement))
 
 
-def unwrap(decoded: DataFrame, drop_tombstones: bool = False) -> DataFrame:
+def with_metadata(row: Column) -> Column:
+    """The row's JSON text with the change metadata as further fields: __op, __table, __lsn, __source_ts_ms."""
+    metadata = F.struct(
+        F.col("op").alias("__op"), F.col("src_table").alias("__table"),
+        F.col("src_lsn").alias("__lsn"), F.col("source_ts_ms").alias("__source_ts_ms"),
+    )
+    opened = F.regexp_replace(row, r"\s*\}\s*\z", "")
+    comma = F.when(F.trim(opened) == "{", F.lit("")).otherwise(F.lit(","))
+    return F.concat(opened, comma, F.substring(F.to_json(metadata, {"ignoreNullFields": "false"}), 2, 1 << 30))
+
+
+def unwrap(decoded: DataFrame, drop_tombstones: bool = False, metadata: bool = False) -> DataFrame:
     """Replace envelopes by their new row state.
 
     Envelopes with op r, c or u become their ``after`` row; op 'd' envelopes drop
     out because their tombstones carry the delete. Flat records pass unchanged, so
-    unwrapping twice equals unwrapping once.
+    unwrapping twice equals unwrapping once. With ``metadata`` the rows of envelopes
+    also carry the change's op, table, log position and time.
     """
-    keep = ~(F.col("envelope") & (F.col("op") == "d"))
+    keep = ~(F.col("envelope") & F.col("op").eqNullSafe("d"))
     if drop_tombstones:
         keep = keep & ~F.col("tombstone")
+    if metadata:
+        decoded = decoded.withColumn("row", F.when(F.col("envelope"), with_metadata(F.col("row"))).otherwise(F.col("row")))
     return decoded.where(keep).withColumn("envelope", F.lit(False))
 
 
@@ -186,11 +227,12 @@ def keyed_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """Target rows keyed from the record key, so tombstones keep their identity.
 
     Row columns come from the row (NULL for deletes); ``_pos`` is the record's pos
-    and ``_deleted`` marks tombstones and delete envelopes. Keyless records give no row.
+    and ``_deleted`` marks tombstones and delete envelopes. Records that do not fit the
+    table, such as those without its key, give no row.
     """
-    deleted = F.col("tombstone") | (F.col("op") == "d")
+    deleted = is_delete()
     key = spec.keys[0]
-    return decodable(decoded).select(
+    return decodable(fitting(decoded, spec)).select(
         F.col("key_id").alias(key),
         *[F.when(~deleted, F.col("row_map")[c].try_cast(spec.column(c).dtype)).alias(c) for c in spec.value_columns],
         F.col("pos").alias("_pos"),
@@ -208,30 +250,21 @@ def chain(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> D
 def encode(decoded: DataFrame, key_fields: dict[str, str] | None = None) -> DataFrame:
     """Serialize decoded records back to raw key and value JSON text, keeping headers.
 
-    Flat records keep their row text; envelopes are rebuilt from op, before, after
-    and source, with NULL fields written out; tombstones stay NULL. The key is
-    rebuilt from ``key_id`` under the topic's key field (``id`` when not listed).
+    Flat records keep their row text. Envelopes are put together from the texts of their
+    rows and source as they were sent, so numbers keep their digits; absent parts are
+    written as null. Tombstones stay NULL. The key is rebuilt from ``key_id`` under the
+    topic's key field (``id`` when not listed).
     """
     key_fields = key_fields or {}
     field = F.lit("id")
     for topic, name in key_fields.items():
         field = F.when(F.col("topic") == topic, F.lit(name)).otherwise(field)
-    source = F.struct(
-        F.col("src_db").alias("db"),
-        F.col("src_schema").alias("schema"),
-        F.col("src_table").alias("table"),
-        F.col("src_lsn").alias("lsn"),
-        F.col("source_ts_ms").alias("ts_ms"),
-    )
-    envelope = F.struct(
-        F.try_parse_json(F.col("before")).alias("before"),
-        F.try_parse_json(F.col("after")).alias("after"),
-        source.alias("source"),
-        F.col("op").alias("op"),
-    )
+    parts = [("before", F.col("before")), ("after", F.col("after")), ("source", F.col("source")),
+             ("op", F.regexp_extract(F.to_json(F.array("op")), r"(?s)^\[(.*)\]$", 1)), ("ts_ms", F.col("sent_ms"))]
+    fields = [F.concat(F.lit(f'"{name}":'), F.coalesce(text, F.lit("null"))) for name, text in parts]
     value = (
         F.when(F.col("tombstone"), F.lit(None).cast("string"))
-        .when(F.col("envelope"), F.to_json(envelope, {"ignoreNullFields": "false"}))
+        .when(F.col("envelope"), F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")))
         .otherwise(F.col("row"))
     )
     key = F.to_json(F.create_map(field, F.col("key_id")))

@@ -161,14 +161,9 @@ def with_name(df: DataFrame, id_column: str, names: DataFrame, name_id: str, nam
 
 
 def collated_groups(df: DataFrame, column: str, alias: str, count_alias: str) -> DataFrame:
-    """Group a text column case-insensitively, ignoring trailing blanks (UTF8_LCASE_RTRIM)."""
-    key = F.collate(F.col(column), "UTF8_LCASE_RTRIM")
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(key.alias("_g"))
-        .agg(F.count(F.lit(1)).alias(count_alias))
-        .select(fold_case_rtrim(F.col("_g").cast("string")).alias(alias), count_alias)
-    )
+    """Count rows by a text column; values are equal that differ only in case and trailing blanks."""
+    named = df.where(F.col(column).isNotNull()).select(fold_case_rtrim(F.col(column)).alias(alias))
+    return named.groupBy(alias).agg(F.count(F.lit(1)).alias(count_alias))
 
 
 def kth_smallest(df: DataFrame, column: str, k: int, partitions: int | None = None):

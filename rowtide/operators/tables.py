@@ -38,26 +38,36 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def create_table(spark: SparkSession, spec: TableSpec, path: str, database: str | None = None) -> str:
     """Create a typed Parquet table in the catalog if it does not exist; an existing table is left alone.
 
-    Parquet tables cannot enforce keys or lengths, so those stay in ``spec`` and are
-    checked by ``conform`` and ``key_violations``.
+    Spark checks the declared text lengths on insert. Parquet tables cannot enforce keys;
+    ``key_violations`` checks those.
     """
     name = spec.name if database is None else f"{database}.{spec.name}"
     if database is not None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    cols = ", ".join(
-        f"{c.name} {('CHAR(%d)' % c.char_length) if c.char_length else c.dtype.simpleString()}" for c in spec.columns
-    )
+
+    def declared(c) -> str:
+        if c.char_length:
+            return f"CHAR({c.char_length})"
+        return f"VARCHAR({c.max_length})" if c.max_length else c.dtype.simpleString()
+
+    cols = ", ".join(f"{c.name} {declared(c)}" for c in spec.columns)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
     return name
 
 
 def insert_select(target: str, source: DataFrame, columns: Sequence[str], spec: TableSpec, order_by: Sequence[str],
                   last_id: int | None = None) -> DataFrame:
-    """Append chosen columns of another table; the target's identity numbers the new rows."""
+    """Append chosen columns of another table; the target's identity numbers the new rows.
+
+    A row that breaks the declared column rules makes the job fail; ``conform`` sorts such rows out.
+    """
     spark = source.sparkSession
     rows = assign_identity(source.select(*order_by, *[c for c in columns if c not in order_by]), order_by,
                            column=spec.identity, last_id=last_id, maximum=spec.identity_max)
-    new = cast_to_spec(rows.select(spec.identity, *columns), spec)
+    reasons = conform_reasons(spec, columns)
+    broken = F.raise_error(F.concat(F.lit("row breaks the rules of its table: "), F.array_join(reasons, ", ")))
+    checked = F.when(F.size(reasons) > 0, broken).otherwise(F.col(spec.identity))
+    new = cast_to_spec(rows.select(checked.alias(spec.identity), *columns), spec)
     new.write.insertInto(target)
     return spark.table(target)
 
@@ -81,6 +91,10 @@ def conform_reasons(spec: TableSpec, columns: Sequence[str] | None = None) -> Co
             reasons.append(F.when(col.isNull(), F.lit(f"{c.name}_null")))
         if c.max_length is not None:
             reasons.append(F.when(F.char_length(col) > c.max_length, F.lit(f"{c.name}_too_long")))
+        if c.char_length is not None:
+            reasons.append(F.when(F.char_length(col) > c.char_length, F.lit(f"{c.name}_too_long")))
+        if c.dtype.simpleString() != "string":
+            reasons.append(F.when(col.isNotNull() & col.try_cast(c.dtype).isNull(), F.lit(f"{c.name}_bad_type")))
         if c.guid:
             reasons.append(F.when(col.isNotNull() & ~is_guid(col), F.lit("guid_malformed")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))

@@ -52,7 +52,7 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(reason.isNotNull()).select("pos", "topic", "key", "value", reason.alias("reason"), "arrived_at")
 
 
-STAGE_COLUMNS = ["pos", "topic", "key", "arrived_at", "reason", "key_id", "tombstone", "op", "row_fields"]
+STAGE_COLUMNS = ["pos", "topic", "key", "arrived_at", "reason", "key_id", "tombstone", "envelope", "op", "row_fields"]
 
 
 def stage(decoded: DataFrame, path: str, extra=()) -> DataFrame:
@@ -86,7 +86,7 @@ def replicate(
     out = work_dir(spark, job)
     if pos_limit is not None:
         decoded = decoded.where(F.col("pos") <= pos_limit)
-    staged = stage(C.with_typed_row(decoded, spec), f"{out}/staged", extra=["_r"])
+    staged = stage(C.with_typed_row(R.fitting(decoded, spec), spec), f"{out}/staged", extra=["_r"])
     quarantine_rows(staged).write.parquet(f"{out}/quarantine")
     recs = staged
     stopped_at = None
@@ -174,21 +174,24 @@ def address_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_changes(raw: DataFrame, pattern: str = ALL_TABLES_PATTERN, regex: str = LAST_PART_REGEX,
-                   replacement: str = "$1", keep_invalid: bool = False) -> DataFrame:
+                   replacement: str = "$1", keep_invalid: bool = False, with_row: bool = False) -> DataFrame:
     """Subscribe by pattern, route topics to target names and unwrap to keyed change rows.
 
     Each row: ``target, id, _pos, _deleted, fields`` (row columns except the key as
     text, JSON null as NULL) and ``row_fields`` for the schema check. With
-    ``keep_invalid`` undecodable records stay, with their quarantine columns.
+    ``keep_invalid`` undecodable records stay, with their quarantine columns; ``with_row``
+    adds the row's JSON text and the name of the key field.
     """
     decoded = R.route(R.decode(R.subscribe(raw, pattern=pattern)), regex, replacement)
     recs = decoded if keep_invalid else R.decodable(decoded)
-    deleted = F.col("tombstone") | (F.col("op") == "d")
+    deleted = R.is_delete()
     fields = F.map_filter(F.col("row_map"), lambda k, v: k != F.col("key_field"))
     extra = []
     if keep_invalid:
         bad = F.col("reason").isNotNull() | F.col("key_id").isNull()
         extra = ["pos", "topic", "key", "arrived_at", "reason", "key_id", F.when(bad, F.col("value")).alias("value")]
+    if with_row:
+        extra = [*extra, F.when(~deleted, F.col("row")).alias("row"), "key_field"]
     return recs.select(
         F.col("topic").alias("target"),
         F.col("key_id").alias("id"),
@@ -236,53 +239,59 @@ def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     state, stops = settle_targets(valid.select("target", "id", "_pos", "_deleted", "fields", "row_fields"))
     stops.write.parquet(f"{out}/stopped")
     state.write.partitionBy("target").parquet(f"{out}/targets")
-    return C.live(spark.read.parquet(f"{out}/targets")).select("target", "id", "fields")
+    # A log without changes leaves a folder without files, which has no schema of its own.
+    return C.live(spark.read.schema(state.schema).parquet(f"{out}/targets")).select("target", "id", "fields")
 
 
-def auto_create_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create each missing target from the schema of its first record, then load it.
+def auto_create_targets(spark: SparkSession, data_dir: str, suffix: str | None = None) -> DataFrame:
+    """Create each missing target from the fields of its first row, then load it.
 
-    The schema is inferred from the first row of each routed topic (a small list
-    fetched to the driver). Each target is created as a catalog table over its own
-    folder and loaded with the settled rows typed by that schema. Returns one row
-    per target: name, columns, whether it was created now, and rows loaded.
+    The log is decoded once. Each column's type is the narrowest that holds all of its values.
+    A target is a catalog table named after its topic and ``suffix`` (by default one of this
+    run's own) over its own folder. A target that exists is left as it is. Returns one row per
+    target: name, columns, whether it was created now, and rows loaded.
     """
     out = work_dir(spark, "auto-create")
-    changes = routed_changes(change_log(spark, data_dir))
-    state, _ = settle_targets(changes)
-    first_rows = (
-        R.decodable(R.route(R.decode(R.subscribe(change_log(spark, data_dir), pattern=ALL_TABLES_PATTERN)),
-                            LAST_PART_REGEX, "$1"))
-        .where(F.col("row").isNotNull() & (F.col("op") != "d"))
-        .groupBy("topic")
-        .agg(F.min(F.struct("pos", "row", "key_field")).alias("_f"))
-        .select("topic", F.col("_f.row").alias("row"), F.col("_f.key_field").alias("key_field"))
+    suffix = suffix or out.rsplit("-", 1)[-1]
+    routed_changes(change_log(spark, data_dir), with_row=True).write.parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged")
+    settle_targets(staged.drop("row", "key_field"))[0].write.parquet(f"{out}/state")
+    state = C.live(spark.read.parquet(f"{out}/state"))
+    found = (
+        staged.where(F.col("row").isNotNull())
+        .groupBy("target")
+        .agg(
+            F.min(F.struct("_pos", "row_fields", "key_field")).alias("first"),
+            F.schema_of_variant_agg(F.try_parse_json("row")).alias("types"),
+        )
         .collect()
     )
     summaries = []
-    for r in sorted(first_rows, key=lambda x: x["topic"]):
-        target, sample, key_field = r["topic"], r["row"], r["key_field"]
-        ddl = spark.range(1).select(F.schema_of_json(F.lit(sample)).alias("s")).first()["s"]
-        name = f"{target}_{out.rsplit('-', 1)[-1]}"
+    for r in sorted(found, key=lambda x: x["target"]):
+        target, key_field, name = r["target"], r["first"]["key_field"], f"{r['target']}_{suffix}"
+        merged = {f.name: f.dataType for f in T.StructType.fromDDL(_struct_type(r["types"])).fields}
+        columns = [c for c in r["first"]["row_fields"] if c != key_field]
         created = not spark.catalog.tableExists(name)
-        rows = state.where((F.col("target") == target) & ~F.col("_deleted"))
-        inferred = [f for f in T.StructType.fromDDL(ddl).fields if f.name != key_field and not f.name.startswith("__")]
-        value_cols = [f.name for f in inferred]
-        typed = rows.select(
-            F.col("id").alias(key_field), *[F.col("fields")[f.name].try_cast(f.dataType).alias(f.name) for f in inferred]
-        )
-        path = f"{out}/{target}"
         if created:
-            typed.limit(0).write.parquet(path)
-            spark.catalog.createTable(name, path=path, source="parquet")
-        typed.write.mode("append").parquet(path)
-        spark.catalog.refreshTable(name)
-        summaries.append((target, [key_field, *value_cols], created))
+            typed = state.where(F.col("target") == target).select(
+                F.col("id").alias(key_field), *[F.col("fields")[c].cast(_column_type(merged[c])).alias(c) for c in columns]
+            )
+            typed.write.parquet(f"{out}/{target}")
+            spark.catalog.createTable(name, path=f"{out}/{target}", source="parquet")
+        summaries.append((target, [key_field, *columns], created))
     meta = spark.createDataFrame(summaries, "target STRING, columns ARRAY<STRING>, created BOOLEAN")
-    loaded = C.live(state).groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
-    return meta.join(loaded, "target", "left").select(
-        "target", "columns", "created", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    loaded = state.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
+    rows = F.when(F.col("created"), F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint")
+    return meta.join(loaded, "target", "left").select("target", "columns", "created", rows.alias("rows"))
+
+
+def _struct_type(variant_type: str) -> str:
+    return variant_type.replace("OBJECT<", "STRUCT<")
+
+
+def _column_type(found: T.DataType) -> T.DataType:
+    """Columns that hold only nulls, nested values or values of several kinds are text."""
+    return found if isinstance(found, T.NumericType | T.BooleanType) else T.StringType()
 
 
 # --- record-level views of the log --------------------------------------------------------------
@@ -368,7 +377,7 @@ def include_tables(spark: SparkSession, data_dir: str, tables=("dbo.dept",)) ->
 
 def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person records as keyed target rows; keyless records are reported in a quarantine."""
-    decoded = topic_records(spark, data_dir, PERSON.topic)
+    decoded = R.fitting(topic_records(spark, data_dir, PERSON.topic), PERSON)
     out = work_dir(spark, "keyed-rows")
     quarantine_rows(decoded).write.parquet(f"{out}/rejected")
     return R.keyed_rows(decoded, PERSON)
@@ -451,9 +460,9 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda df: R.subscribe(df, pattern=ALL_TABLES_PATTERN),
         R.decode,
         R.decodable,
-        lambda df: R.unwrap(df, drop_tombstones=False),
+        lambda df: R.unwrap(df, metadata=True),
         lambda df: R.route(df, LAST_PART_REGEX, "$1"),
-        lambda df: R.unwrap(df, drop_tombstones=False),
+        R.unwrap,
     ]
     out = R.chain(change_log(spark, data_dir), steps)
     return out.select("pos", F.col("topic").alias("target"), "key_id", "op", "row")

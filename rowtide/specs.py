@@ -35,37 +35,6 @@ SOURCE_SCHEMA = T.StructType(
     ]
 )
 
-# Fields of a change payload. An envelope carries op, before, after and source;
-# a flat record carries the row plus the metadata fields that start with "__".
-# before and after are read as JSON text so that each table can type them later.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("op", T.StringType()),
-        T.StructField("before", T.StringType()),
-        T.StructField("after", T.StringType()),
-        T.StructField(
-            "source",
-            T.StructType(
-                [
-                    T.StructField("version", T.StringType()),
-                    T.StructField("connector", T.StringType()),
-                    T.StructField("name", T.StringType()),
-                    T.StructField("db", T.StringType()),
-                    T.StructField("schema", T.StringType()),
-                    T.StructField("table", T.StringType()),
-                    T.StructField("lsn", T.LongType()),
-                    T.StructField("ts_ms", T.LongType()),
-                ]
-            ),
-        ),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("__op", T.StringType()),
-        T.StructField("__table", T.StringType()),
-        T.StructField("__lsn", T.LongType()),
-        T.StructField("__source_ts_ms", T.LongType()),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Column:
@@ -87,6 +56,7 @@ class TableSpec:
     identity_step: int = 1
     identity_max: int = 2147483647
     topic: str | None = None
+    enveloped: bool = False  # the topic's values are change envelopes, not flat rows
 
     @property
     def column_names(self) -> list[str]:
@@ -132,6 +102,7 @@ DEPT = TableSpec(
     (Column("deptno", L, False), Column("dname", S, True, 14), Column("loc", S, True, 13)),
     keys=("deptno",),
     topic="mssrc.salesdb.dbo.dept",
+    enveloped=True,
 )
 
 EMP = TableSpec(
@@ -139,6 +110,7 @@ EMP = TableSpec(
     (Column("empno", L, False), Column("ename", S), Column("deptno", L), Column("sal", D)),
     keys=("empno",),
     topic="mssrc.salesdb.dbo.emp",
+    enveloped=True,
 )
 
 INITIAL_TEST = TableSpec(
@@ -148,5 +120,3 @@ INITIAL_TEST = TableSpec(
     keys=("id",),
     identity="id",
 )
-
-TOPIC_SPECS = {s.topic: s for s in (PERSON, DREAM_ADDRESS, DEPT, EMP)}

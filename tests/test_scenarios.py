@@ -1,6 +1,7 @@
 """Edge cases of replication, loading and queries on small logs and tables built here."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from rowtide.operators import changes as C
 from rowtide.operators import records as R
 from rowtide.operators import relational as Q
 from rowtide.operators import tables as T
-from rowtide.plans import databases
+from rowtide.plans import databases, replication
 from rowtide.plans.replication import quarantine_rows, replicate, settle_targets, routed_changes
 from rowtide.sources import jdbc
-from rowtide.specs import DEPT, INITIAL_TEST, PERSON
-from tests.logs import PEOPLE, envelope, flat, frame, seeded_log, tomb
+from rowtide.specs import DEPT, DREAM_ADDRESS, EMP, INITIAL_TEST, PERSON
+from tests.logs import PEOPLE, PERSON_TOPIC, T0, envelope, flat, frame, seeded_log, tomb
 
 
 def live_person(spark, rows):
@@ -315,3 +316,80 @@ def test_replica_checksums_match_the_full_reconcile(spark, data_root):
         # A member without rows is all missing; reconcile lists only replicas that hold rows.
         assert row["in_sync"] == (rid in live and diffs.get(rid, 0) == 0)
         assert row["differing_buckets"] <= 64
+
+
+# Records that do not look as usual. All names and values are made up for the tests.
+
+
+def raw(pos, topic, key, value):
+    return (pos, topic, key, value, None, T0)
+
+
+def test_flat_records_need_no_metadata_and_only_tombstones_delete(spark):
+    rows = [
+        raw(1, PERSON_TOPIC, '{"id":1}', '{"id":1,"first_name":"Ana"}'),
+        raw(2, PERSON_TOPIC, '{"id":2}', '{"id":2,"first_name":"Bo","__op":"d"}'),
+        raw(3, PERSON_TOPIC, '{"id":3}', '{"id":3,"first_name":"Cy"}'), raw(4, PERSON_TOPIC, '{"id":3}', None),
+        raw(5, PERSON_TOPIC, '{"other":5}', '{"id":5,"first_name":"Di"}'),
+    ]
+    decoded = R.decode(frame(spark, rows))
+    live = C.live(C.apply_changes(C.changes_from_rows(decoded, PERSON), PERSON.keys))
+    assert {(r["id"], r["first_name"]) for r in live.collect()} == {(1, "Ana"), (2, "Bo")}
+    keyed = {r["_pos"]: (r["id"], r["_deleted"]) for r in R.keyed_rows(decoded, PERSON).collect()}
+    assert keyed == {1: (1, False), 2: (2, False), 3: (3, False), 4: (3, True)}
+    assert C.stop_position(decoded, ["id"]).first()["stop_pos"] == 1
+
+
+def test_records_that_do_not_fit_their_table_are_quarantined(spark):
+    sent = '{"before":null,"after":{"empno":%d,"ename":"E","sal":%s},"op":"u","source":{}}'
+    topic = EMP.topic
+    rows = [
+        raw(1, topic, '{"empno":1}', sent % (1, "7685.0")), raw(2, topic, '{"empno":1}', '{"note":"x"}'),
+        raw(3, topic, '{"empno":2}', sent % (2, "100")), raw(4, topic, '{"empno":2}', sent % (2, '"much"')),
+    ]
+    decoded = R.fitting(R.decode(frame(spark, rows)), EMP)
+    assert {r["pos"]: r["reason"] for r in decoded.collect()} == {1: None, 2: "no_envelope", 3: None, 4: "bad_field"}
+    live = C.live(C.apply_changes(C.changes_from_rows(decoded, EMP), EMP.keys))
+    assert {(r["empno"], r["sal"]) for r in live.collect()} == {(1, 7685.0), (2, 100.0)}
+    assert '"sal":7685.0' in R.encode(decoded, {topic: "empno"}).where("pos = 1").first()["value"]
+
+
+def test_only_one_complete_object_is_a_value(spark):
+    values = ['{"id":1}', '{"id":1}\n', ' {"id":1} ', '{"id":1}garbage}', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1', "[1]", "5", ""]
+    decoded = R.decode(frame(spark, [raw(i, PERSON_TOPIC, '{"id":1}', v) for i, v in enumerate(values)]))
+    assert {r["pos"] for r in decoded.where("reason is null").collect()} == {0, 1, 2}
+
+
+def test_values_are_never_cut_or_blanked(spark):
+    columns = "street_name string, street_number string, street_type string, city string, state string, zip string"
+    given = [("a", "1", "b", "c", "MA", "02139"), ("a", "1", "b", "c", "Massachusetts", "1"), ("a", "1", "b", "c", "N", "021AB")]
+    valid, rejected = T.conform(spark.createDataFrame(given, columns), DREAM_ADDRESS)
+    assert [(r["state"], r["zip"]) for r in valid.collect()] == [("MA", 2139)]
+    assert {r["state"]: r["reasons"] for r in rejected.collect()} == {"Massachusetts": ["state_too_long"], "N": ["zip_bad_type"]}
+
+
+def test_metadata_joins_the_unwrapped_row(spark):
+    rows = R.unwrap(R.decode(frame(spark, [envelope(7, 1, "c", None, {"deptno": 1}), envelope(8, 2, "c", None, {})])), metadata=True)
+    found = {r["pos"]: json.loads(r["row"]) for r in rows.collect()}
+    assert found[7] == {"deptno": 1, "__op": "c", "__table": "dept", "__lsn": 7, "__source_ts_ms": 1772323200007}
+    assert set(found[8]) == {"__op", "__table", "__lsn", "__source_ts_ms"}
+
+
+def test_long_texts_reach_the_database_whole(spark):
+    url = databases.embedded_url()
+    jdbc.create_table(spark, url, "PEOPLE", PERSON)
+    people = spark.createDataFrame([(1, "x" * 5000, "y" * 120, "e", 1, False)], "id long, first_name string, last_name string, email string, _pos long, _deleted boolean")
+    jdbc.merge_batch(spark, people, url, "PEOPLE", PERSON)
+    row = jdbc.read_jdbc(spark, url, "PEOPLE", "id", 1).first()
+    assert (len(row["first_name"]), len(row["last_name"])) == (5000, 120)
+
+
+def test_created_targets_hold_all_values_and_are_created_once(spark, scratch):
+    sent = '{"before":null,"after":{"empno":%d,"ename":null,"sal":%s},"op":"c","source":{}}'
+    rows = [raw(i, EMP.topic, '{"empno":%d}' % i, sent % (i, sal)) for i, sal in enumerate(["100", "100.5", "null"])]
+    frame(spark, rows).write.parquet(f"{scratch}/change_log.parquet")
+    suffix = scratch.rsplit("-", 1)[-1]
+    first = replication.auto_create_targets(spark, scratch, suffix).collect()
+    assert [(r["target"], r["columns"], r["created"], r["rows"]) for r in first] == [("emp", ["empno", "ename", "sal"], True, 3)]
+    assert sorted(float(r["sal"]) for r in spark.table(f"emp_{suffix}").where("sal is not null").collect()) == [100.0, 100.5]
+    assert [(r["created"], r["rows"]) for r in replication.auto_create_targets(spark, scratch, suffix).collect()] == [(False, 0)]
