@@ -33,10 +33,10 @@ from rowtide.llm.components import saved
 from rowtide.session import shared_root, work_dir
 
 #: Bytes of text whose n-grams one task handles at a time in each later step.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 
 #: Words that are counted together before they leave a task.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
 
 #: N-grams whose values every task has in memory: the most frequent ones.
 FREQUENT = 1_000_000
@@ -52,18 +52,38 @@ def ngrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate([row, row[pair]]), texts.mixed(texts.mixed(first) + last), first, last
 
 
+def _part(gram: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each n-gram; it rises with the hash."""
+    return ((gram >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
+
+
 def _dealt(gram: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the n-grams by part, and where each part begins."""
-    part = ((gram >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
-    return np.argsort(part, kind="stable"), np.searchsorted(np.sort(part), np.arange(parts + 1))
+    part = _part(gram, parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
-def _summed(gram: np.ndarray, first: np.ndarray, last: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+def _summed(first: np.ndarray, last: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Different n-grams in the order of their hashes, and how often each occurs; without ``times`` each row counts once."""
+    gram = texts.mixed(texts.mixed(first) + last)
     order = np.argsort(gram)
     gram = gram[order]
     edges = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
-    totals = np.add.reduceat(times[order], edges) if len(edges) else times[:0]
-    return gram[edges], first[order[edges]], last[order[edges]], totals
+    if times is None:
+        totals = np.diff(np.append(edges, len(gram)))
+    else:
+        totals = np.add.reduceat(times[order].astype(np.int64), edges) if len(edges) else times[:0]
+    order = order[edges]
+    return gram[edges], first[order], last[order], totals
+
+
+def _joined(held: list[tuple]) -> list[np.ndarray]:
+    """The columns of all pieces. The pieces are let go, as they take as much memory again."""
+    columns = list(zip(*held, strict=True))
+    held.clear()
+    columns.reverse()
+    return [np.concatenate(columns.pop()) for _ in range(len(columns))]
 
 
 def _count_blocks(parts: int) -> Callable:
@@ -71,9 +91,8 @@ def _count_blocks(parts: int) -> Callable:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(held: list[tuple]) -> pa.RecordBatch:
-            gram, first, last = (np.concatenate(x) for x in zip(*held, strict=True))
-            gram, first, last, times = _summed(gram, first, last, np.ones(len(gram), np.int64))
-            edges = _dealt(gram, parts)[1]
+            gram, first, last, times = _summed(*_joined(held))
+            edges = np.searchsorted(_part(gram, parts), np.arange(parts + 1))
             full = np.flatnonzero(np.diff(edges))
             columns = [[c[edges[p] : edges[p + 1]].tobytes() for p in full] for c in (first, last, times.astype(np.uint32))]
             return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "first", "last", "times"])
@@ -82,12 +101,12 @@ def _count_blocks(parts: int) -> Callable:
         for batch in batches:
             for piece in texts.chunks([batch], "text"):
                 ends, data = texts.utf8(piece.column("text"))
-                held.append(ngrams(data, ends)[1:])
+                held.append(ngrams(data, ends)[2:])
                 words += len(held[-1][0]) // 2
                 if words >= BLOCK_WORDS:
                     yield block(held)
-                    held, words = [], 0
-        if words or held:
+                    words = 0
+        if held:
             yield block(held)
 
     return count
@@ -97,8 +116,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of every word, and of pairs that occur more than once."""
 
     def table(held: list[tuple]) -> pa.RecordBatch:
-        first, last, times = (np.concatenate(x) for x in zip(*held, strict=True))
-        gram, first, last, times = _summed(texts.mixed(texts.mixed(first) + last), first, last, times.astype(np.int64))
+        gram, first, last, times = _summed(*_joined(held))
         kept = (first == 0) | (times > 1)
         return pa.RecordBatch.from_arrays([pa.array(c[kept].view(np.int64)) for c in (gram, first, last, times)], ["gram", "first", "last", "times"])
 
@@ -107,7 +125,6 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, at in enumerate(batch.column("part").to_pylist()):
             if at != part and held:
                 yield table(held)
-                held = []
             part = at
             held.append(tuple(np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (("first", np.uint64), ("last", np.uint64), ("times", np.uint32))))
     if held:
@@ -119,7 +136,7 @@ def _look_up(parts: int, frequent) -> Callable:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, values, penalty = frequent.value
-        for batch in texts.chunks(batches, "text", 2 * texts.CHUNK_BYTES):
+        for batch in texts.chunks(batches, "text"):
             ends, data = texts.utf8(batch.column("text"))
             row, gram, first, _ = ngrams(data, ends)
             at = np.minimum(np.searchsorted(grams, gram), max(0, len(grams) - 1))
