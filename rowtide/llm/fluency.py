@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +137,8 @@ def _look_up(parts: int, frequent) -> Callable:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, values, penalty = frequent.value
-        for batch in texts.chunks(batches, "text"):
+        first_block = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(texts.chunks(batches, "text"), first_block):
             ends, data = texts.utf8(batch.column("text"))
             row, gram, first, _ = ngrams(data, ends)
             at = np.minimum(np.searchsorted(grams, gram), max(0, len(grams) - 1))
@@ -153,13 +155,14 @@ def _look_up(parts: int, frequent) -> Callable:
             # What is settled here rides along in one of the parts.
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(np.full(len(full) + 1, block)),
                     pa.array(np.append(full, int(key[0]) % parts).astype(np.int32)),
                     pa.array([*cut(keys), key.tobytes()], pa.binary()),
                     pa.array([*cut(asked), None], pa.binary()),
                     pa.array([*[None] * len(full), sums.tobytes()], pa.binary()),
                     pa.array([*[None] * len(full), words.tobytes()], pa.binary()),
                 ],
-                ["part", "keys", "grams", "sums", "words"],
+                ["block", "part", "keys", "grams", "sums", "words"],
             )
 
     return look
@@ -168,10 +171,8 @@ def _look_up(parts: int, frequent) -> Callable:
 def _join_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Values of a part come first, in the order of their n-grams, then what documents ask of it."""
 
-    def row(keys: np.ndarray, sums: np.ndarray, words: np.ndarray | None) -> pa.RecordBatch:
-        settled = np.full(len(keys), words is not None).astype(np.int32)
-        words = np.zeros(len(keys), np.int64) if words is None else words
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums), pa.array(words), pa.array(settled)], ["key", "score", "words", "copies"])
+    def row(block: int, keys: bytes, sums: bytes, words: bytes | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([c], pa.binary()) for c in (keys, sums, words))], ["block", "keys", "sums", "words"])
 
     part, held, grams, values = None, [], None, None
     for batch in batches:
@@ -187,17 +188,38 @@ def _join_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if grams is None:
                 grams, values = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0)), *held, strict=True))
-            asked = batch.slice(first + base, last - first - base).select(["keys", "grams", "sums", "words"]).to_pylist()
+            asked = batch.slice(first + base, last - first - base).select(["block", "keys", "grams", "sums", "words"]).to_pylist()
             for own in asked:
-                keys = np.frombuffer(own["keys"], np.int64)
                 if own["grams"] is None:
-                    yield row(keys, np.frombuffer(own["sums"], np.float64), np.frombuffer(own["words"], np.int64))
+                    yield row(own["block"], own["keys"], own["sums"], own["words"])
                 elif len(grams):
-                    gram = np.frombuffer(own["grams"], np.int64)
+                    keys, gram = np.frombuffer(own["keys"], np.int64), np.frombuffer(own["grams"], np.int64)
                     at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
                     found = np.flatnonzero(grams[at] == gram)
                     whose, place = np.unique(keys[found], return_inverse=True)
-                    yield row(whose, np.bincount(place, values[at[found]], minlength=len(whose)).astype(np.float64), None)
+                    sums = np.bincount(place, values[at[found]], minlength=len(whose)).astype(np.float64)
+                    yield row(own["block"], whose.tobytes(), sums.tobytes(), None)
+
+
+def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all parts have found for the documents of a block, which held one chunk of texts."""
+
+    def documents(held: list[tuple]) -> pa.RecordBatch:
+        keys, sums, words, settled = _joined(held)
+        whose, place = np.unique(keys, return_inverse=True)
+        added = [np.bincount(place, c, minlength=len(whose)) for c in (sums, words, settled)]
+        return pa.RecordBatch.from_arrays([pa.array(whose), pa.array(added[0]), *(pa.array(c.astype(np.int64)) for c in added[1:])], ["key", "score", "words", "copies"])
+
+    block, held = None, []
+    for batch in batches:
+        for own in batch.to_pylist():
+            if own["block"] != block and held:
+                yield documents(held)
+            block, keys = own["block"], np.frombuffer(own["keys"], np.int64)
+            words = np.zeros(len(keys), np.int64) if own["words"] is None else np.frombuffer(own["words"], np.int64)
+            held.append((keys, np.frombuffer(own["sums"], np.float64), words, np.full(len(keys), own["words"] is not None, np.int64)))
+    if held:
+        yield documents(held)
 
 
 def score_fluency(docs: DataFrame, penalty: float = 0.4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -230,11 +252,12 @@ def score_fluency(docs: DataFrame, penalty: float = 0.4, id_column: str = "doc_i
     top = values.orderBy(F.desc("times"), "gram").select("gram", "value").limit(FREQUENT).toArrow()
     order = np.argsort(grams := top["gram"].to_numpy().view(np.uint64))
     frequent = spark.sparkContext.broadcast((grams[order], top["value"].to_numpy()[order], math.log(penalty)))
-    asked = bodies.mapInArrow(_look_up(parts, frequent), "part int, keys binary, grams binary, sums binary, words binary")
+    asked = bodies.mapInArrow(_look_up(parts, frequent), "block long, part int, keys binary, grams binary, sums binary, words binary")
     part = F.shiftright(F.shiftrightunsigned("gram", 40) * F.lit(parts), 24).cast("int")
     table = values.select(part.alias("part"), "gram", "value")
     both = table.unionByName(asked, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("gram").asc_nulls_last())
-    sums = both.mapInArrow(_join_values, "key long, score double, words long, copies int")
+    found = both.mapInArrow(_join_values, "block long, keys binary, sums binary, words binary")
+    sums = found.repartition("block").sortWithinPartitions("block").mapInArrow(_add_sums, "key long, score double, words long, copies long")
     scores = sums.groupBy("key").agg(F.sum("score").alias("score"), F.sum("words").alias("words"), F.sum("copies").alias("copies"))
 
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[id_column].cast("string"), text).alias("key"))

@@ -29,7 +29,7 @@ from rowtide.llm import texts
 from rowtide.session import shared_root, work_dir
 
 #: Composed pages to learn from, and size of the model.
-TRAINING_PAGES, TREES, DEPTH = 1_200, 24, 5
+TRAINING_PAGES, TREES, DEPTH = 2_500, 40, 5
 
 #: Elements that end the line of text around them.
 BLOCKS = frozenset(
@@ -265,7 +265,7 @@ def likeliest(odds: np.ndarray, parent: np.ndarray, last: np.ndarray, depth: np.
 
 
 def compose_page(rng: random.Random) -> str:
-    """A made-up page; ``MARK`` stands before every piece of its article."""
+    """A made-up page, a few without an article; ``MARK`` stands before every piece of it."""
     chance = lambda p: rng.random() < p
     word = lambda: "".join(rng.choice("aeiou" if i % 2 else "bcdfglmnprst") for i in range(rng.randrange(1, 10)))
 
@@ -332,13 +332,17 @@ def compose_page(rng: random.Random) -> str:
         ])()
 
     inner = [piece() for _ in range(rng.choice([1, 1, 2, 4, 8, 16, 30]))]
+    if chance(0.1):
+        inner.insert(0, f"<p>{MARK}{prose(500, 6000)}</p>")
     if chance(0.85):
         inner.insert(0, f"<h1>{MARK}{prose(1, 14)}</h1>")
     for kind in ("advert", "share", "side", "notice"):
         if chance(0.15):
             inner.insert(rng.randrange(len(inner) + 1), boilerplate[kind]())
     article = "".join(inner)
-    if chance(0.9):
+    if chance(0.06):
+        article = ""
+    elif chance(0.9):
         article = named("article article main section", 0, article, 0.3)
         article = named("main section", 0, article, 0.5) if chance(0.3) else article
     above = [boilerplate[k]() for k in ("header", "menu", "advert", "notice", "form", "side") if chance(0.5)]

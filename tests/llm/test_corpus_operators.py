@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.llm import fluency, repeated_passages
+from rowtide.llm import fluency, main_text, repeated_passages
 from rowtide.llm.benchmark_leaks import find_leaks, nearest_passage, plain, without_leaks
 from rowtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
@@ -300,3 +300,100 @@ def test_url_rules(spark):
     assert got == dict(enumerate(urls.values()))
     assert split_url("x://A?b") == ("a", "")
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+# Web pages
+
+
+@pytest.fixture(scope="module")
+def extractor(spark):
+    return main_text.train_extractor(spark)
+
+
+def test_choice_of_nodes_is_the_likeliest_without_contradictions():
+    rng = np.random.default_rng(11)
+    for _ in range(60):
+        n = int(rng.integers(1, 9))
+        parent = np.array([-1] + [int(rng.integers(0, i)) for i in range(1, n)])
+        # Nodes in page order: every node right after its parent's subtree so far.
+        order, children = [], {i: [j for j in range(n) if parent[j] == i] for i in range(n)}
+
+        def walk(i, order=order, children=children):
+            order.append(i)
+            for j in children[i]:
+                walk(j)
+
+        walk(0)
+        place = {node: i for i, node in enumerate(order)}
+        parent = np.array([place.get(parent[node], -1) for node in order])
+        depth, last = np.zeros(n, int), np.arange(1, n + 1)
+        for i in range(1, n):
+            depth[i] = depth[parent[i]] + 1
+        for i in range(n - 1, 0, -1):
+            last[parent[i]] = max(last[parent[i]], last[i])
+        odds = rng.normal(size=n) * 3
+        value = lambda kept, odds=odds: sum(-math.log1p(math.exp(-o if k else o)) for o, k in zip(odds, kept, strict=True))
+        choices = [[bool(c >> i & 1) for i in range(n)] for c in range(1 << n)]
+        allowed = [c for c in choices if all(not c[i] or parent[i] < 0 or c[parent[i]] for i in range(n))]
+        got = main_text.likeliest(odds, parent, last, depth)
+        assert value(got) == pytest.approx(max(map(value, allowed)))
+        assert got.tolist() in allowed
+
+
+def test_articles_of_held_out_pages_are_found(extractor):
+    kept = lost = extra = 0
+    for seed in range(50_000, 50_150):
+        page = main_text.compose_page(random.Random(seed))
+        trees = main_text.PageTrees()
+        trees.add(page)
+        want = Counter(t for t in trees.text if t and main_text.MARK in t)
+        got = Counter(main_text.main_texts([page], extractor)[0].split("\n"))
+        size = lambda lines: sum(len(line) * n for line, n in lines.items())
+        kept, lost, extra = kept + size(want & got), lost + size(want - got), extra + size(got - want)
+    assert lost < 0.03 * kept and extra < 0.05 * kept
+
+
+def test_page_text_is_decoded_and_split_into_blocks(spark, extractor):
+    long = "A sentence of an article, with some words in it. " * 3000
+    pages = [
+        (1, "<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>"
+            "<article><h1>Caf&eacute; &amp\n bar</h1><p><b>First  text,\n a &lt;b&gt; one.<br><p>Second te<i>x</i>t.</article><footer>&copy; x.example &middot; all rights.</footer>"),
+        (2, None), (3, ""), (4, f"<article><h1>Long</h1><p>{long}</p></article>"), (4, f"<article><h1>Long</h1><p>{long}</p></article>"),
+        (5, "<nav><a href=/a>Home</a> | <a href=/b>News</a></nav>"),
+    ]
+    table = spark.createDataFrame([(i, "row", h) for i, h in pages], "page_id long, text string, html string")
+    got = main_text.extract_main_text(table, extractor).select("row.page_id", "row.text", F.col("text").alias("found"), "n_chars").collect()
+    found = [(r["page_id"], r["found"]) for r in sorted(got, key=lambda r: r["page_id"])]
+    assert found == [(1, "Café & bar\nFirst text, a <b> one.\nSecond text."), (2, ""), (3, ""), *[(4, "Long\n" + long.strip())] * 2, (5, "")]
+    assert all(r["n_chars"] == len(r["found"]) for r in got)
+    assert main_text.extract_main_text(table.limit(0), extractor).count() == 0
+
+
+# The pipeline
+
+
+def test_pipeline_keeps_clean_documents_and_applies_each_decision(spark, documents, scratch):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    good = lambda: "".join(f"{rng.choice(['river', 'history', 'method', 'the', 'of'])} w{rng.randrange(5000)}é " for _ in range(60))
+    rows = [(i, good()) if i % 3 else (i, "vile scum buy now " * 15 + good()[:100]) for i in range(600)]
+    labels = [(i, int(i % 3 > 0), int(i % 3 == 0)) for i in range(300)]
+    item, shared = good()[:150], good()[:260]
+    rows += [(1000, rows[1][1]), (1001, good() + item), (1002, good() + shared), (1003, good() + shared), (1004, None)]
+    documents(*rows).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, after = spark.read.parquet(f"{scratch}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        after[name] = {r["doc_id"]: r["text"] for r in docs.collect()}
+        if name != "source mix":
+            assert docs.columns == documents().columns
+    clean = {i for i in range(600) if i % 3}
+    assert len(clean & set(after["quality"])) > 0.98 * len(clean) and len(set(after["quality"]) - clean) < 10
+    assert 1000 not in after["near duplicates"]
+    assert shared not in after["repeated passages"][1002] and after["repeated passages"][1002]
+    assert 1001 not in after["benchmark leaks"] and 1002 in after["benchmark leaks"]
+    assert after["source mix"]
