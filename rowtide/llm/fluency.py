@@ -1,17 +1,18 @@
 """Score how usual the wording of each document is, with counts of single words and word pairs.
 
-A word after another one scores the share of that pair among all pairs with the first word.
-A pair that occurs only once in the corpus says nothing: the word then scores its own share
-of all words, times a penalty. A document's score is the sum of the logarithms.
+A word after another one scores the count of that pair by the count of the first word; the first
+word of a text scores its share of all words. As the counts cover every text that is scored, each
+of its pairs has a count, and no word has to fall back on its own share. A document's score is the
+sum of the logarithms.
 
-That sum is taken term by term, so that each n-gram has one value whatever stands around it:
-every word adds the logarithm of its share, every pair adds the penalty, and a pair that is
-known adds the difference between its own score and what was added already.
+That sum is taken term by term, so that each n-gram has one value whatever stands around it: every
+pair adds the logarithm of its count, and every word between two others takes off that of its own.
+The counts of the first word cancel out. An n-gram that occurs once adds log 1 = 0, so the tables
+need no row for it.
 
 1. Each block of text is exploded into n-grams, which are counted and dealt by their hash.
-   The sums are the count tables.
-2. Joins of the count tables with each other give the value of every known n-gram.
-3. The texts are exploded again, dealt by the same hash, joined to the values and summed for
+   The sums are the count table.
+2. The texts are exploded again, dealt by the same hash, joined to the counts and summed for
    each document. The most frequent n-grams are a short list that every task has, so no
    frequent word gathers its documents in one place.
 
@@ -20,7 +21,6 @@ N-grams travel as arrays, some thousand to a row.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,18 +39,23 @@ PART_BYTES = 16 << 20
 #: Words that are counted together before they leave a task.
 BLOCK_WORDS = 1_500_000
 
-#: N-grams whose values every task has in memory: the most frequent ones.
+#: N-grams whose counts every task has in memory: the most frequent ones.
 FREQUENT = 1_000_000
 
 
-def ngrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash, first word and last word of every word (its first word is 0) and every pair of words."""
+def ngrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and weight of every word and every pair of words; hashes of words are odd, those of pairs even.
+
+    The weight is how often the logarithm of the n-gram's count goes into the score of its row.
+    """
     starts, stops, row = texts.words(data, ends)
     word = texts.SpanHash(texts.lowered(data)).spans(starts, stops) | np.uint64(1)
-    pair = np.flatnonzero(row[1:] == row[:-1]) + 1
-    first = np.concatenate([np.zeros(len(word), np.uint64), word[pair - 1]])
-    last = np.concatenate([word, word[pair]])
-    return np.concatenate([row, row[pair]]), texts.mixed(texts.mixed(first) + last), first, last
+    follows = np.append(False, row[1:] == row[:-1])[: len(row)]
+    followed = np.append(follows[1:], False)[: len(row)]
+    pair = np.flatnonzero(follows)
+    both = texts.mixed(texts.mixed(word[pair - 1]) + word[pair]) & ~np.uint64(1)
+    weight = np.where(follows, 0, 1) - followed
+    return np.concatenate([row, row[pair]]), np.concatenate([word, both]), np.concatenate([weight, np.ones(len(pair), np.int64)]).astype(np.int8)
 
 
 def _part(gram: np.ndarray, parts: int) -> np.ndarray:
@@ -65,18 +70,14 @@ def _dealt(gram: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
-def _summed(first: np.ndarray, last: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _summed(gram: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different n-grams in the order of their hashes, and how often each occurs; without ``times`` each row counts once."""
-    gram = texts.mixed(texts.mixed(first) + last)
     order = np.argsort(gram)
     gram = gram[order]
     edges = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
     if times is None:
-        totals = np.diff(np.append(edges, len(gram)))
-    else:
-        totals = np.add.reduceat(times[order].astype(np.int64), edges) if len(edges) else times[:0]
-    order = order[edges]
-    return gram[edges], first[order], last[order], totals
+        return gram[edges], np.diff(np.append(edges, len(gram)))
+    return gram[edges], np.add.reduceat(times[order].astype(np.int64), edges) if len(edges) else times[:0].astype(np.int64)
 
 
 def _joined(held: list[tuple]) -> list[np.ndarray]:
@@ -92,17 +93,17 @@ def _count_blocks(parts: int) -> Callable:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(held: list[tuple]) -> pa.RecordBatch:
-            gram, first, last, times = _summed(*_joined(held))
+            gram, times = _summed(*_joined(held))
             edges = np.searchsorted(_part(gram, parts), np.arange(parts + 1))
             full = np.flatnonzero(np.diff(edges))
-            columns = [[c[edges[p] : edges[p + 1]].tobytes() for p in full] for c in (first, last, times.astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "first", "last", "times"])
+            columns = [[c[edges[p] : edges[p + 1]].tobytes() for p in full] for c in (gram, times.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "grams", "times"])
 
         held, words = [], 0
         for batch in batches:
             for piece in texts.chunks([batch], "text"):
                 ends, data = texts.utf8(piece.column("text"))
-                held.append(ngrams(data, ends)[2:])
+                held.append(ngrams(data, ends)[1:2])
                 words += len(held[-1][0]) // 2
                 if words >= BLOCK_WORDS:
                     yield block(held)
@@ -114,12 +115,12 @@ def _count_blocks(parts: int) -> Callable:
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every word, and of pairs that occur more than once."""
+    """Counts of every word, and of every pair whose logarithm is not 0."""
 
     def table(held: list[tuple]) -> pa.RecordBatch:
-        gram, first, last, times = _summed(*_joined(held))
-        kept = (first == 0) | (times > 1)
-        return pa.RecordBatch.from_arrays([pa.array(c[kept].view(np.int64)) for c in (gram, first, last, times)], ["gram", "first", "last", "times"])
+        gram, times = _summed(*_joined(held))
+        kept = (gram & np.uint64(1) == 1) | (times > 1)
+        return pa.RecordBatch.from_arrays([pa.array(c[kept].view(np.int64)) for c in (gram, times)], ["gram", "times"])
 
     part, held = None, []
     for batch in batches:
@@ -127,7 +128,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if at != part and held:
                 yield table(held)
             part = at
-            held.append(tuple(np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (("first", np.uint64), ("last", np.uint64), ("times", np.uint32))))
+            held.append(tuple(np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in (("grams", np.uint64), ("times", np.uint32))))
     if held:
         yield table(held)
 
@@ -136,21 +137,22 @@ def _look_up(parts: int, frequent) -> Callable:
     """For each document the sum over its frequent n-grams; the others go to the parts that know them."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, values, penalty = frequent.value
+        grams, values = frequent.value
         first_block = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(texts.chunks(batches, "text"), first_block):
             ends, data = texts.utf8(batch.column("text"))
-            row, gram, first, _ = ngrams(data, ends)
+            row, gram, weight = ngrams(data, ends)
+            words = np.bincount(row[gram & np.uint64(1) == 1], minlength=batch.num_rows)
+            row, gram, weight = (c[weight != 0] for c in (row, gram, weight))
             at = np.minimum(np.searchsorted(grams, gram), max(0, len(grams) - 1))
             known = grams[at] == gram if len(grams) else np.zeros(len(gram), bool)
-            value = np.where(known, values[at] if len(grams) else 0.0, 0.0) + np.where(first != 0, penalty, 0.0)
+            value = np.where(known, values[at] if len(grams) else 0.0, 0.0) * weight
             key = batch.column("key").to_numpy()
             sums = np.bincount(row, value, minlength=batch.num_rows).astype(np.float64)
-            words = np.bincount(row[first == 0], minlength=batch.num_rows)
-            row, gram = row[~known], gram[~known]
+            row, gram, weight = row[~known], gram[~known], weight[~known]
             order, edges = _dealt(gram, parts)
             full = np.flatnonzero(np.diff(edges))
-            keys, asked = key[row[order]], gram[order]
+            keys, asked, weights = key[row[order]], gram[order], weight[order]
             cut = lambda c: [c[edges[p] : edges[p + 1]].tobytes() for p in full]
             # What is settled here rides along in one of the parts.
             yield pa.RecordBatch.from_arrays(
@@ -159,10 +161,11 @@ def _look_up(parts: int, frequent) -> Callable:
                     pa.array(np.append(full, int(key[0]) % parts).astype(np.int32)),
                     pa.array([*cut(keys), key.tobytes()], pa.binary()),
                     pa.array([*cut(asked), None], pa.binary()),
+                    pa.array([*cut(weights), None], pa.binary()),
                     pa.array([*[None] * len(full), sums.tobytes()], pa.binary()),
                     pa.array([*[None] * len(full), words.tobytes()], pa.binary()),
                 ],
-                ["block", "part", "keys", "grams", "sums", "words"],
+                ["block", "part", "keys", "grams", "weights", "sums", "words"],
             )
 
     return look
@@ -188,7 +191,7 @@ def _join_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if grams is None:
                 grams, values = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0)), *held, strict=True))
-            asked = batch.slice(first + base, last - first - base).select(["block", "keys", "grams", "sums", "words"]).to_pylist()
+            asked = batch.slice(first + base, last - first - base).select(["block", "keys", "grams", "weights", "sums", "words"]).to_pylist()
             for own in asked:
                 if own["grams"] is None:
                     yield row(own["block"], own["keys"], own["sums"], own["words"])
@@ -197,7 +200,7 @@ def _join_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
                     found = np.flatnonzero(grams[at] == gram)
                     whose, place = np.unique(keys[found], return_inverse=True)
-                    sums = np.bincount(place, values[at[found]], minlength=len(whose)).astype(np.float64)
+                    sums = np.bincount(place, values[at[found]] * np.frombuffer(own["weights"], np.int8)[found], minlength=len(whose)).astype(np.float64)
                     yield row(own["block"], whose.tobytes(), sums.tobytes(), None)
 
 
@@ -222,7 +225,7 @@ def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield documents(held)
 
 
-def score_fluency(docs: DataFrame, penalty: float = 0.4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_fluency(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return the id, ``n_words``, ``log_score`` (sum of natural logarithms) and ``mean_log_score`` (for each word).
 
     Words are what white space separates, in small ASCII letters. The counts cover all of ``docs``.
@@ -237,24 +240,17 @@ def score_fluency(docs: DataFrame, penalty: float = 0.4, id_column: str = "doc_i
     size = bodies.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PART_BYTES) or 1
 
-    blocks = bodies.select("text").mapInArrow(_count_blocks(parts), "part int, first binary, last binary, times binary")
-    added = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_add_counts, "gram long, first long, last long, times long")
+    blocks = bodies.select("text").mapInArrow(_count_blocks(parts), "part int, grams binary, times binary")
+    added = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_add_counts, "gram long, times long")
     counts = saved(added, f"{path}/counts")
-    words, pairs = counts.where("first = 0").select("gram", "last", "times"), counts.where("first != 0")
-    total = float(words.agg(F.sum("times")).first()[0] or 1)
-    before = words.select(F.col("last").alias("first"), F.col("times").alias("before"))
-    alone = words.select("last", F.col("times").alias("alone"))
-    known = pairs.join(before, "first").join(alone, "last")
-    gain = F.log(F.col("times") / F.col("before")) - F.log(F.col("alone") / F.lit(total)) - F.lit(math.log(penalty))
-    valued = known.select("gram", "times", gain.alias("value")).union(words.select("gram", "times", F.log(F.col("times") / F.lit(total)).alias("value")))
-    values = saved(valued, f"{path}/values")
-
-    top = values.orderBy(F.desc("times"), "gram").select("gram", "value").limit(FREQUENT).toArrow()
+    total = float(counts.where("gram & 1 = 1").agg(F.sum("times")).first()[0] or 1)
+
+    top = counts.orderBy(F.desc("times"), "gram").limit(FREQUENT).toArrow()
     order = np.argsort(grams := top["gram"].to_numpy().view(np.uint64))
-    frequent = spark.sparkContext.broadcast((grams[order], top["value"].to_numpy()[order], math.log(penalty)))
-    asked = bodies.mapInArrow(_look_up(parts, frequent), "block long, part int, keys binary, grams binary, sums binary, words binary")
+    frequent = spark.sparkContext.broadcast((grams[order], np.log(top["times"].to_numpy()[order])))
+    asked = bodies.mapInArrow(_look_up(parts, frequent), "block long, part int, keys binary, grams binary, weights binary, sums binary, words binary")
     part = F.shiftright(F.shiftrightunsigned("gram", 40) * F.lit(parts), 24).cast("int")
-    table = values.select(part.alias("part"), "gram", "value")
+    table = counts.where("times > 1").select(part.alias("part"), "gram", F.log("times").alias("value"))
     both = table.unionByName(asked, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("gram").asc_nulls_last())
     found = both.mapInArrow(_join_values, "block long, keys binary, sums binary, words binary")
     sums = found.repartition("block").sortWithinPartitions("block").mapInArrow(_add_sums, "key long, score double, words long, copies long")
@@ -262,5 +258,6 @@ def score_fluency(docs: DataFrame, penalty: float = 0.4, id_column: str = "doc_i
 
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[id_column].cast("string"), text).alias("key"))
     scored = rows.join(scores, "key").select("id", (F.col("words") / F.col("copies")).cast("long").alias("n_words"), (F.col("score") / F.col("copies")).alias("log_score"))
+    scored = scored.withColumn("log_score", F.when(F.col("n_words") > 0, F.col("log_score") - F.log(F.lit(total))).otherwise(0.0))
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.select(F.col("id").alias(id_column), "n_words", "log_score", mean.alias("mean_log_score"))

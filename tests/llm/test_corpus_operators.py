@@ -143,7 +143,7 @@ def score_plainly(rows, penalty=0.4):
     for s in split:
         score = 0.0
         for i, w in enumerate(s):
-            if i and pairs[s[i - 1], w] > 1:
+            if i and pairs[s[i - 1], w]:
                 score += math.log(pairs[s[i - 1], w] / words[s[i - 1]])
             else:
                 score += math.log(words[w] / sum(words.values()) * (penalty if i else 1))
@@ -165,6 +165,11 @@ def test_wording_scores_match_plain_counts(documents, monkeypatch, frequent, par
     assert fluency.score_fluency(documents()).count() == 0
 
 
+def test_a_pair_that_occurs_once_scores_its_share_of_the_first_word(documents):
+    got = {r["doc_id"]: r["log_score"] for r in fluency.score_fluency(documents((1, "a b"), (2, "a c a"), (3, "d"))).collect()}
+    assert got == pytest.approx({1: math.log(3 / 6 * 1 / 3), 2: math.log(3 / 6 * 1 / 3 * 1 / 1), 3: math.log(1 / 6)})
+
+
 # Tokens
 
 
