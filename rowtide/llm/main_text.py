@@ -75,7 +75,8 @@ _TOKEN = re.compile(
     r"""(?s)<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+\Z"""
 )
 _NAMES = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-_HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+)))?""")
+_NOT_SHOWN = re.compile(r"(?i)(?<![\w-])display\s*:\s*none(?![\w-])")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_END = {tag: re.compile(rf"(?i)</{tag}(?=[\s/>])") for tag in RAW}
 _TAG_BIT = {tag: 1 << i for i, group in enumerate(TAG_GROUPS) for tag in group.split()}
@@ -86,6 +87,14 @@ _BITS = len(TAG_GROUPS) + len(WORD_GROUPS)
 MARK = "\ue000"
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden: by one of that name, or by its style."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and _NOT_SHOWN.search("".join(values)):
+            return True
+    return False
+
+
 class PageTrees:
     """The element trees of several pages, with their nodes in page order.
 
@@ -185,7 +194,7 @@ class PageTrees:
                         for word in _WORD.findall(own[1] or own[2] or own[3]):
                             bits |= _WORD_BIT.get(word.lower(), 0)
                 stack.append((tag, self._open(stack[-1][1], bits)))
-                if not unread and (tag in UNREAD or names and _HIDDEN.search(names)):
+                if not unread and (tag in UNREAD or names and is_hidden(names)):
                     unread = len(stack) - 1
             elif tag == "a":
                 link = True

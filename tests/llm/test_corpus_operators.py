@@ -358,6 +358,18 @@ def test_articles_of_held_out_pages_are_found(extractor):
     assert lost < 0.03 * kept and extra < 0.05 * kept
 
 
+def lines_of(page):
+    trees = main_text.PageTrees()
+    trees.add(page)
+    return [t for t in trees.text if t]
+
+
+def test_only_hidden_elements_are_skipped():
+    shown = ['data-title="A hidden gem"', 'title="The hidden cost"', 'class="hidden md:block"', "title='use display:none'", "data-hidden", "class=hidden", 'style="color:red"']
+    hidden = ["hidden", "HIDDEN=''", 'class="a" hidden', 'hidden="until-found" id=b', 'style="color:red; display : none"', "style=display:none"]
+    assert [a for a in shown + hidden if lines_of(f"<article {a}>text</article>")] == shown
+
+
 def test_page_text_is_decoded_and_split_into_blocks(spark, extractor):
     long = "A sentence of an article, with some words in it. " * 3000
     pages = [
