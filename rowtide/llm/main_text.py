@@ -39,7 +39,7 @@ BLOCKS = frozenset(
 
 #: Elements whose content is no markup, and others of which a reader sees no text or only controls.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNREAD = frozenset("audio button canvas datalist math noscript object select svg template video".split())
+UNREAD = frozenset("audio button canvas datalist noscript object select svg template video".split())
 
 #: An element that opens ends the nearest open one of these, unless it stands in a list or table of its own.
 ENDED_BY = {
@@ -78,6 +78,7 @@ _NAMES = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+)))?""")
 _NOT_SHOWN = re.compile(r"(?i)(?<![\w-])display\s*:\s*none(?![\w-])")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_FORMULA = re.compile(r"(?i)<(/?)(?:math|annotation(?:-xml)?)(?=[\s/>])[^>]*?(/?)>")
 _RAW_END = {tag: re.compile(rf"(?i)</{tag}(?=[\s/>])") for tag in RAW}
 _TAG_BIT = {tag: 1 << i for i, group in enumerate(TAG_GROUPS) for tag in group.split()}
 _WORD_BIT = {word: 1 << len(TAG_GROUPS) + i for i, group in enumerate(WORD_GROUPS) for word in group.split()}
@@ -95,6 +96,19 @@ def is_hidden(attributes: str) -> bool:
     return False
 
 
+def annotation_end(page: str, at: int) -> int:
+    """Where the annotation of a formula ends whose content begins at ``at``; ``at`` if nothing ends it.
+
+    An annotation repeats the formula in another notation, and may hold formulas of its own.
+    """
+    level = 1
+    for tag in _FORMULA.finditer(page, at):
+        level += -1 if tag[1] else not tag[2]
+        if not level:
+            return tag.start()
+    return at
+
+
 class PageTrees:
     """The element trees of several pages, with their nodes in page order.
 
@@ -174,6 +188,8 @@ class PageTrees:
             elif tag in RAW:
                 end = _RAW_END[tag].search(page, at)
                 at = end.start() if end else len(page)
+            elif tag in ("annotation", "annotation-xml"):
+                at = at if found[3].endswith("/") else annotation_end(page, at)
             elif tag in BLOCKS or tag in UNREAD:
                 end_line()
                 if tag in BLOCKS and stack[-1][0] == "p":

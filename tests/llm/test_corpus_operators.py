@@ -370,6 +370,16 @@ def test_only_hidden_elements_are_skipped():
     assert [a for a in shown + hidden if lines_of(f"<article {a}>text</article>")] == shown
 
 
+def test_formulas_stay_in_their_line_without_annotations():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow>{}</semantics></math>"
+    notes = [
+        "", '<annotation encoding="application/x-tex">E=m</annotation>', "<annotation-xml/>", "<annotation>E=m",
+        "<annotation-xml><p>so <math><mi>E</mi><annotation>E</annotation></math></p></annotation-xml><annotation>E=m</annotation>",
+    ]
+    for note in notes:
+        assert lines_of(f"<p>Here {formula.format(note)} holds.</p><p>Next.</p>") == ["Here E=m holds.", "Next."]
+
+
 def test_page_text_is_decoded_and_split_into_blocks(spark, extractor):
     long = "A sentence of an article, with some words in it. " * 3000
     pages = [
