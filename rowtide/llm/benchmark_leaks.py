@@ -85,10 +85,11 @@ class ItemFinder:
                 first = end + 1 - before - errors
                 last = first + len(item) + 2 * errors
                 own = windows.setdefault(k, [])
-                if own and first <= own[-1][1]:
-                    own[-1][1] = max(own[-1][1], last)
-                else:
-                    own.append([first, last])
+                # A piece that the item repeats can open a window late: a later hit may reach further back.
+                while own and first <= own[-1][1]:
+                    before_it = own.pop()
+                    first, last = min(first, before_it[0]), max(last, before_it[1])
+                own.append([first, last])
         found = []
         for k, own in sorted(windows.items()):
             item, errors = self.items[k]

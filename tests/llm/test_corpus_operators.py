@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm import fluency, main_text, repeated_passages
-from rowtide.llm.benchmark_leaks import find_leaks, nearest_passage, plain, without_leaks
+from rowtide.llm.benchmark_leaks import ItemFinder, find_leaks, nearest_passage, plain, without_leaks
 from rowtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
 from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
@@ -207,6 +207,20 @@ def test_edit_distance_matches_the_table():
         assert nearest_passage(item, text)[0] == min(best, len(item))
 
 
+def test_items_that_repeat_a_piece_are_found_through_edits():
+    a, b, c = "the same start ", "one other piece", "and a third end"
+    item, passage = a + b + a + c, a.replace("m", "#") + b.replace("h", "#") + a + c.replace("h", "#")
+    assert [f[:2] for f in ItemFinder([item], 0.05).find("x" * 99 + passage + "x" * 99)] == [(0, 3)]
+    rng = random.Random(13)
+    for _ in range(300):
+        item = "".join(rng.choice([a, b]) for _ in range(rng.randrange(3, 9)))
+        letters = list(item)
+        for place in rng.sample(range(len(letters)), int(len(item) * 0.05)):
+            letters[place] = rng.choice(["", "#", letters[place] + "#"])
+        text = "x" * 99 + "".join(letters) + rng.choice(["x" * 99, a * 5])
+        assert [f[:2] for f in ItemFinder([item], 0.05).find(text)] == [(0, nearest_passage(item, text)[0])]
+
+
 def test_leaks_are_found_through_edits(spark, documents):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (12, 30, 60)]
