@@ -21,7 +21,7 @@ from rowtide.llm.texts import packed
 #: Edits allowed for each letter of an item.
 ERROR_RATE = 0.05
 
-#: Shorter items say too little to tell a leak from chance.
+#: Shorter items may stand in a text by chance: they are searched for as they are, and drop no document.
 LEAST_LETTERS = 40
 
 #: Letters of test items that one pass over the documents looks for; more items take more passes.
@@ -62,11 +62,17 @@ def nearest_passage(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, first: int, last: int) -> bool:
+    """Whether neither end of a passage lies within a word."""
+    within = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not within(first) and not within(last)
+
+
 class ItemFinder:
-    """An automaton over the pieces of all items."""
+    """An automaton over the pieces of all items; a short item is a single piece."""
 
     def __init__(self, items: Iterable[str], error_rate: float):
-        self.items = [(item, int(len(item) * error_rate)) for item in items]
+        self.items = [(item, int(len(item) * error_rate) if len(item) >= LEAST_LETTERS else 0) for item in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (item, errors) in enumerate(self.items):
             for place, piece in cut_item(item, errors):
@@ -79,9 +85,14 @@ class ItemFinder:
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """Number of each item in the text, its least distance and the passage's text."""
         windows: dict[int, list[list[int]]] = {}
+        short: set[int] = set()
         for end, whose in self.automaton.iter(text):
             for k, before in whose:
                 item, errors = self.items[k]
+                if len(item) < LEAST_LETTERS:
+                    if k not in short and stands_alone(text, end + 1 - len(item), end + 1):
+                        short.add(k)
+                    continue
                 first = end + 1 - before - errors
                 last = first + len(item) + 2 * errors
                 own = windows.setdefault(k, [])
@@ -90,7 +101,7 @@ class ItemFinder:
                     before_it = own.pop()
                     first, last = min(first, before_it[0]), max(last, before_it[1])
                 own.append([first, last])
-        found = []
+        found = [(k, 0, self.items[k][0]) for k in sorted(short)]
         for k, own in sorted(windows.items()):
             item, errors = self.items[k]
             best = (errors + 1, "")
@@ -116,26 +127,28 @@ def find_leaks(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
     block_letters: int = BLOCK_LETTERS,
+    shortest: int = 1,
 ) -> DataFrame:
     """Return ``row`` (all columns) and ``leaks``, an array of ``item_id``, ``distance`` and ``passage``.
 
     An item leaks into a document if some passage of the text differs from it by at most
     ``error_rate`` edits for each letter. Case and the kind of white space make no difference.
-    ``distance`` is that of the nearest passage. Items with fewer than 40 letters, null and empty
-    ones take no part; equal items leak each under its own id. A null or empty text has no leaks.
+    ``distance`` is that of the nearest passage. An item with fewer than 40 letters leaks only where it stands as
+    it is, not within a word. Items with fewer than ``shortest`` letters, null and empty ones take no
+    part; equal items leak each under its own id. A null or empty text has no leaks.
     Equal rows get equal leaks; an empty table gives an empty one; columns may have any names.
     """
     spark, id_type = docs.sparkSession, items.schema[item_id_column].dataType.simpleString()
     leak_type = f"array<struct<item_id:{id_type},distance:int,passage:string>>"
     asked = items.select(items[item_id_column].alias("id"), items[item_text_column].cast("string").alias("text"))
-    asked = asked.where(F.length("text") >= LEAST_LETTERS).distinct()
+    asked = asked.where(F.length("text") >= max(1, shortest)).distinct()
     blocks = -(-(asked.agg(F.sum(F.length("text"))).first()[0] or 0) // block_letters)
     rows = packed(docs, text=docs[text_column].cast("string"))
     leaks = [F.array().cast(leak_type)]
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").toArrow()
         texts = [plain(t) for t in part["text"].to_pylist()]
-        listed = [(i, t) for i, t in zip(part["id"].to_pylist(), texts, strict=True) if len(t) >= LEAST_LETTERS]
+        listed = [(i, t) for i, t in zip(part["id"].to_pylist(), texts, strict=True) if len(t) >= max(1, shortest)]
         kind = pa.list_(pa.struct([("item_id", part["id"].type), ("distance", pa.int32()), ("passage", pa.string())]))
         leaks.append(_searched(spark, listed, error_rate, leak_type, kind)(F.col("text")))
     return rows.select("row", F.concat(*leaks).alias("leaks"))
@@ -160,6 +173,6 @@ def _searched(spark: SparkSession, listed: list[tuple], error_rate: float, leak_
     return search.asNondeterministic()
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` into which no item leaks; see ``find_leaks``."""
-    return find_leaks(docs, items, **options).where(F.size("leaks") == 0).select("row.*")
+def without_leaks(docs: DataFrame, items: DataFrame, shortest: int = LEAST_LETTERS, **options) -> DataFrame:
+    """The rows of ``docs`` into which no item of at least ``shortest`` letters leaks; see ``find_leaks``."""
+    return find_leaks(docs, items, shortest=shortest, **options).where(F.size("leaks") == 0).select("row.*")
