@@ -18,9 +18,11 @@ from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
 from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
 from rowtide.llm.repeated_passages import cut_repeated_passages
+from rowtide.llm.sharding import assign_shards
 from rowtide.llm.source_mixing import mix_sources
 from rowtide.llm.token_counts import count_tokens
 from rowtide.llm.url_filter import judge_urls
+from rowtide.llm.vector_codes import compress_vectors, with_group_error
 from rowtide.session import load
 
 #: Sections of sites that are left out of the corpus, and the parts of them that are wanted.
@@ -87,3 +89,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without what stands around it."""
     found = extract_main_text(load(spark, data_dir, "pages"), train_extractor(spark))
     return found.select("row.page_id", "row.url", "text", "n_chars")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for each vector, and the error it leaves for the vector and for its label."""
+    coded, books = compress_vectors(load(spark, data_dir, "embeddings"), key="vec_id", vector="embedding", parts=8, entries=16, rounds=6)
+    return with_group_error(coded, F.col("row.label")).select(
+        "row.vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("group_error").alias("label_error"),
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of eight shards holds each document, where in it, and where it would go with a ninth."""
+    text = F.coalesce("text", F.lit(""))
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(docs, key="doc_id", shards=8).select("row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

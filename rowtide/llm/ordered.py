@@ -1,0 +1,45 @@
+"""Running totals within a key whose rows may be too many for one task.
+
+Rows are cut into pieces, one for each task that wrote them. Totals are taken inside a piece,
+and what the earlier pieces of the same key add up to is carried over.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowtide.session import broadcast_if_small
+
+
+def placed(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` with their ``piece`` and their ``place``, which rises in the order they have now."""
+    marks = [F.spark_partition_id().alias("piece"), F.monotonically_increasing_id().alias("place")]
+    rows.select("*", *marks).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def running(rows: DataFrame, key: str, total: Callable[[Column], Column], **values: Column) -> DataFrame:
+    """Add, for each name in ``values``, the total of its column over the key's rows up to this one.
+
+    ``rows`` come from ``placed``. ``total`` is an aggregate that also merges its own results, such
+    as ``F.sum`` or ``F.bit_xor``. The rows of a null key belong together.
+    """
+    pieces = rows.groupBy(key, "piece").agg(*[total(v).alias(f"_{name}") for name, v in values.items()])
+    before = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(
+        F.col(key).alias("_key"), F.col("piece").alias("_piece"), F.lag("piece").over(Window.partitionBy(key).orderBy("piece")).alias("_last"),
+        *[total(F.col(f"_{name}")).over(before).alias(f"_{name}") for name in values],
+    ).where(F.col("_last").isNotNull()).drop("_last")
+    inside = Window.partitionBy("piece", key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select("*", *[total(v).over(inside).alias(name) for name, v in values.items()])
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("piece") == F.col("_piece"))
+    both = local.join(broadcast_if_small(carried), same, "left")
+    merged = {n: F.when(F.col(f"_{n}").isNull(), F.col(n)).otherwise(_merge(total, F.col(n), F.col(f"_{n}"))) for n in values}
+    return both.select(*[c for c in rows.columns if c not in values], *[c.alias(n) for n, c in merged.items()])
+
+
+def _merge(total: Callable[[Column], Column], a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b) if total is F.bit_xor else a + b
