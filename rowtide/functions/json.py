@@ -6,23 +6,33 @@ code; no Python runs per record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtide.specs import SOURCE_SCHEMA
 
 
+#: Stands behind a text while it is read. It differs in every process, so no text can contain it.
+_END = f"end_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def object_map(text: Column | str) -> Column:
     """A complete JSON object as MAP<STRING,STRING> (NULL otherwise), parsed once.
 
     Strings come unquoted, nested objects and arrays as their JSON text, numbers as
     written, JSON null as NULL; a repeated field keeps its last value. White space may
     follow the object, anything else may not: the parser ignores what comes after a value,
-    so the text is read inside a list whose end is checked.
+    so the text is read as the first of two list elements, and the second must be found.
     """
     text = F.col(text) if isinstance(text, str) else text
-    inside = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), "v ARRAY<MAP<STRING,STRING>>, end INT")
-    return F.when((inside["end"] == 1) & (F.size(inside["v"]) == 1), inside["v"][0])
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(framed, "ARRAY<MAP<STRING,STRING>>", _STRICT)
+    # Spark copies an expression to each place that names it; a lambda's variable is computed once.
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & F.map_contains_key(p[1], _END), p[0]))
+    return whole[0]
 
 
 def source(text: Column) -> Column:

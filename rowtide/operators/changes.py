@@ -98,10 +98,12 @@ def unknown_fields(known: Sequence[str]):
 def stop_position(decoded: DataFrame, known: Sequence[str]):
     """Lowest pos of a decodable record whose new row carries a field outside ``known``.
 
-    Returns a one-row frame with ``stop_pos`` (NULL when no record violates).
+    A value that does not fit its column does not hide the unknown field beside it. Returns a
+    one-row frame with ``stop_pos`` (NULL when no record violates).
     """
-    bad = decodable(decoded).where(
-        F.col("row_fields").isNotNull() & ~is_delete() & (F.size(unknown_fields(known)) > 0)
+    readable = F.col("key_id").isNotNull() & (F.col("reason").isNull() | (F.col("reason") == "bad_field"))
+    bad = decoded.where(
+        readable & F.col("row_fields").isNotNull() & ~is_delete() & (F.size(unknown_fields(known)) > 0)
     )
     return bad.agg(F.min("pos").alias("stop_pos"))
 

@@ -97,13 +97,14 @@ def fitting(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """Give a ``reason`` to the records that do not fit the table they are sent to.
 
     'no_integer_key': the key is not the table's key field. 'no_envelope': the topic sends
-    envelopes and the value is none. 'bad_field': a value does not fit its column's type.
+    envelopes and the value is none. 'bad_field': a value does not fit its column's type. The key
+    comes from the record's key, so what the value says about it does not matter.
     """
     foreign_key = ~F.col("key_field").eqNullSafe(spec.keys[0]) | F.col("key_id").isNull()
     misfit = F.lit(False)
-    for c in spec.columns:
-        sent = F.col("row_map")[c.name]
-        misfit = misfit | (sent.isNotNull() & sent.try_cast(c.dtype).isNull())
+    for name in spec.value_columns:
+        sent = F.col("row_map")[name]
+        misfit = misfit | (sent.isNotNull() & sent.try_cast(spec.column(name).dtype).isNull())
     reason = (
         F.when(foreign_key, F.lit("no_integer_key"))
         .when(F.lit(spec.enveloped) & ~F.col("tombstone") & ~F.col("envelope"), F.lit("no_envelope"))

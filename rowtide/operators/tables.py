@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowtide.functions.text import is_guid
 from rowtide.session import shared_root
@@ -59,6 +60,7 @@ def insert_select(target: str, source: DataFrame, columns: Sequence[str], spec:
                   last_id: int | None = None) -> DataFrame:
     """Append chosen columns of another table; the target's identity numbers the new rows.
 
+    Columns go to the target's columns of the same names; those not chosen become NULL.
     A row that breaks the declared column rules makes the job fail; ``conform`` sorts such rows out.
     """
     spark = source.sparkSession
@@ -68,7 +70,8 @@ def insert_select(target: str, source: DataFrame, columns: Sequence[str], spec:
     broken = F.raise_error(F.concat(F.lit("row breaks the rules of its table: "), F.array_join(reasons, ", ")))
     checked = F.when(F.size(reasons) > 0, broken).otherwise(F.col(spec.identity))
     new = cast_to_spec(rows.select(checked.alias(spec.identity), *columns), spec)
-    new.write.insertInto(target)
+    existing = spark.table(target)
+    new.select(*[F.col(c) if c in new.columns else F.lit(None).alias(c) for c in existing.columns]).write.insertInto(target)
     return spark.table(target)
 
 
@@ -94,7 +97,12 @@ def conform_reasons(spec: TableSpec, columns: Sequence[str] | None = None) -> Co
         if c.char_length is not None:
             reasons.append(F.when(F.char_length(col) > c.char_length, F.lit(f"{c.name}_too_long")))
         if c.dtype.simpleString() != "string":
-            reasons.append(F.when(col.isNotNull() & col.try_cast(c.dtype).isNull(), F.lit(f"{c.name}_bad_type")))
+            cast = col.try_cast(c.dtype)
+            bad_type = F.when(col.isNotNull() & cast.isNull(), F.lit(f"{c.name}_bad_type"))
+            if isinstance(c.dtype, IntegralType):
+                # A cast to a whole number drops a fraction without a word.
+                bad_type = bad_type.when(cast != col, F.lit(f"{c.name}_bad_type"))
+            reasons.append(bad_type)
         if c.guid:
             reasons.append(F.when(col.isNotNull() & ~is_guid(col), F.lit("guid_malformed")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
