@@ -203,25 +203,40 @@ def routed_changes(raw: DataFrame, pattern: str = ALL_TABLES_PATTERN, regex: str
     )
 
 
-def settle_targets(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per target: freeze the columns of its first row, stop at the first row with another field.
+def violations(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Per target, the lowest position of a row with a field outside the target's ``columns``."""
+    bad = rows.join(known, "target").where(F.size(F.array_except("row_fields", "columns")) > 0)
+    return bad.groupBy("target").agg(F.min("_pos").alias("stopped_at"))
+
+
+def target_marks(changes: DataFrame) -> DataFrame:
+    """Per target: ``first_pos`` and ``columns`` of its first row, and where it stops (NULL if it does not).
 
-    Returns the settled state (with markers) and the stopped targets with the
-    offending pos. The two per-target frames hold one row per target and are
-    broadcast (after a row-count check), so no task holds a whole table's changes.
+    The frame holds one row per target and is broadcast after a row-count check, so that no
+    task holds a whole table's changes.
     """
     rows = changes.where(F.col("row_fields").isNotNull())
-    first = rows.groupBy("target").agg(F.min(F.struct("_pos", "row_fields")).alias("_f")).select(
-        "target", F.col("_f.row_fields").alias("_schema")
-    )
-    first = per_group(first)
-    bad = rows.join(first, "target").where(F.size(F.array_except("row_fields", "_schema")) > 0)
-    stops = per_group(bad.groupBy("target").agg(F.min("_pos").alias("stopped_at")))
-    kept = changes.join(stops, "target", "left").where(
+    first = per_group(rows.groupBy("target").agg(F.min(F.struct("_pos", "row_fields")).alias("_f")).select(
+        "target", F.col("_f._pos").alias("first_pos"), F.col("_f.row_fields").alias("columns")
+    ))
+    return per_group(first.join(violations(rows, first.select("target", "columns")), "target", "left"))
+
+
+def settle_below(changes: DataFrame, marks: DataFrame) -> DataFrame:
+    """The settled state, with markers, of all changes below their target's stopping position."""
+    kept = changes.join(marks.select("target", "stopped_at"), "target", "left").where(
         F.col("stopped_at").isNull() | (F.col("_pos") < F.col("stopped_at"))
     )
-    state = C.apply_changes(kept.select("target", "id", "_pos", "_deleted", "fields"), ["target", "id"])
-    return state, stops
+    return C.apply_changes(kept.select("target", "id", "_pos", "_deleted", "fields"), ["target", "id"])
+
+
+def settle_targets(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per target: freeze the columns of its first row, stop at the first row with another field.
+
+    Returns the settled state (with markers) and the stopped targets with the offending pos.
+    """
+    marks = target_marks(changes)
+    return settle_below(changes, marks), marks.where(F.col("stopped_at").isNotNull()).select("target", "stopped_at")
 
 
 def replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

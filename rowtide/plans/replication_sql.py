@@ -269,3 +269,18 @@ FROM j WHERE rid IS NULL OR sid IS NULL OR len(diff) > 0"""
 REPLICA_SYNC_SQL = _with(
     _latest("pgsrc.public.person") + f"SELECT m.replica_id, p.* FROM replica_member m, (SELECT {PERSON_COLS} FROM latest) p"
 )
+
+# Per target: keys named by any valid record below the stopping position, and those whose last record is no delete.
+SETTLED_TARGETS_SQL = _with("""
+a AS (
+  SELECT regexp_extract(topic, '[^.]+$') AS target, key_id, pos, tombstone OR coalesce(envelope AND op = 'd', false) AS deleted,
+         CASE WHEN NOT (tombstone OR coalesce(envelope AND op = 'd', false)) AND row_j IS NOT NULL
+              THEN list_filter(json_keys(row_j), lambda k: NOT starts_with(k, '__')) END AS fields
+  FROM v WHERE topic LIKE 'pgsrc.%' OR topic LIKE 'mssrc.%'
+),
+f AS (SELECT target, arg_min(fields, pos) AS known FROM a WHERE fields IS NOT NULL GROUP BY target),
+s AS (SELECT a.target, min(a.pos) AS stop FROM a JOIN f ON a.target = f.target
+      WHERE len(list_filter(a.fields, lambda k: NOT list_contains(f.known, k))) > 0 GROUP BY a.target),
+r AS (SELECT a.target, a.deleted, row_number() OVER (PARTITION BY a.target, a.key_id ORDER BY a.pos DESC, a.deleted DESC) AS rn
+      FROM a LEFT JOIN s ON a.target = s.target WHERE a.pos < coalesce(s.stop, 9223372036854775807))
+SELECT target, count(*) AS rows_after, count(*) FILTER (WHERE NOT deleted) AS live_rows FROM r WHERE rn = 1 GROUP BY target""")
