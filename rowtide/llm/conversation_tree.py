@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.ordered import placed, running
+from rowtide.operators.ordered import placed, running
 from rowtide.session import work_dir
 
 #: Turns of a block.
@@ -42,6 +42,7 @@ def _paths(turns: DataFrame, path: str) -> DataFrame:
         F.col("conv_id").cast("bigint").alias("conv_id"), "turn",
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
+    # Only id and turn bound the pieces, so that no long text has to.
     ordered = said.repartitionByRange("conv_id", "turn").sortWithinPartitions("conv_id", "turn", "role", "text")
     hashes = [F.xxhash64(F.lit(seed), "role", "text").alias(f"said_{seed}") for seed in (1, 2)]
     counted = running(placed(ordered.select("conv_id", *hashes, F.char_length("text").alias("chars")), f"{path}/turns"),
@@ -79,7 +80,7 @@ def _digests(ends: DataFrame, path: str) -> DataFrame:
     Ids are joined in slices first, on all tasks. A node's slices then pass through one hash in order, so
     a task never holds more than a few of them.
     """
-    ordered = placed(ends.repartitionByRange("a", "b", "conv_id").sortWithinPartitions("a", "b", "conv_id").select("a", "b", "conv_id"), path)
+    ordered = placed(ends.select("a", "b", "conv_id"), path, ["a", "b", "conv_id"])
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
     slices = ordered.groupBy("a", "b", F.shiftright("place", SLICE_BITS).alias("slice")).agg(ids.alias("ids"))
 
@@ -135,8 +136,7 @@ def conversation_tree(turns: DataFrame, members: DataFrame | None = None) -> Dat
     children = found.groupBy(F.col("from_a").alias("a"), F.col("from_b").alias("b")).agg(F.count(F.lit(1)).alias("n_children"))
     counted = found.join(children, ["a", "b"], "left").select(
         "*", F.col("n_children").isNull().cast("bigint").alias("leaf"), ((F.col("n") - 1) * F.col("chars")).alias("saved"))
-    upwards = ["owner", F.desc("depth")]
-    nodes = placed(counted.repartitionByRange(*upwards).sortWithinPartitions(*upwards), f"{path}/nodes")
+    nodes = placed(counted, f"{path}/nodes", ["owner", F.desc("depth")])
 
     # What a chain holds counts for all nodes that its conversation passes before the chain begins.
     top = F.min(F.struct("depth", "from_a", "from_b")).alias("top")

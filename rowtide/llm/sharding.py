@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.ordered import placed, running
 from rowtide.llm.texts import packed
+from rowtide.operators.ordered import placed, running
 from rowtide.session import work_dir
 
 #: Multiplier of the pseudo-random sequence that decides after how many more shards a key moves.
