@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.specs import CHANGE_LOG_SCHEMA
 
@@ -25,13 +26,14 @@ def read_changes(spark: SparkSession, path: str, start: int | None = None, end:
     return df
 
 
-def stream_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   schema: StructType = CHANGE_LOG_SCHEMA) -> DataFrame:
     """The log at ``path`` as a stream with a fixed schema (schemas are never inferred on streams).
 
     A folder streams its files as they appear. A single file is streamed from its
     parent folder through a file-name filter.
     """
-    reader = spark.readStream.schema(CHANGE_LOG_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):

@@ -21,6 +21,21 @@ CHANGE_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# A broker's records, as ``format("kafka")`` delivers them.
+BROKER_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("timestampType", T.IntegerType()),
+        T.StructField("headers", T.ArrayType(T.StructType(
+            [T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
+    ]
+)
+
 # Source metadata of a change envelope.
 SOURCE_SCHEMA = T.StructType(
     [
@@ -97,6 +112,24 @@ DREAM_ADDRESS = TableSpec(
     topic="pgsrc.public.dream_address",
 )
 
+#: Which addresses a person has, and how each is used.
+PERSON_ADDRESS = TableSpec(
+    "person_address",
+    (Column("person_id", L, False), Column("address_id", L, False), Column("kind", S), Column("floor", L)),
+    keys=("person_id", "address_id"),
+    topic="app.public.person_address",
+)
+
+#: The address table as its source declares it: all columns required, whole numbers of 32 bits.
+DECLARED_ADDRESS = TableSpec(
+    "dream_address",
+    (Column("id", I, False), Column("street_name", S, False, 500), Column("street_number", I, False),
+     Column("street_type", S, False, 100), Column("city", S, False, 100),
+     Column("state", S, False, char_length=2), Column("zip", I, False)),
+    keys=("id",),
+    topic="app.public.dream_address",
+)
+
 DEPT = TableSpec(
     "dept",
     (Column("deptno", L, False), Column("dname", S, True, 14), Column("loc", S, True, 13)),

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "change_log", "person_src", "person_prev", "person_replica", "replica_member", "initial_test_bkp",
     "qa_users", "qa_comments", "qa_votes", "qa_vote_types",
+    "initial_test", "broker_log", "consumer_offset",
 ]
 
 
