@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.ordered import placed, running, with_previous
 from rowtide.operators.records import decodable, fitting, is_delete
-from rowtide.session import per_group, shared_root
+from rowtide.session import per_group, shared_root, work_dir
 from rowtide.specs import TableSpec
 
 MARKERS = ("_pos", "_deleted")
@@ -165,11 +166,16 @@ def capture(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_events(old: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply captured events to the old copy: inserts add, updates replace, deletes remove."""
+    """Apply captured events to the old copy: inserts add, updates replace, deletes remove.
+
+    Each key keeps its event if it has one, else its old row.
+    """
     cols = [c for c in old.columns if c not in keys]
-    changed = events.select(*keys, "op", *[F.col(f"after_{c}").alias(c) for c in cols])
-    kept = old.join(events.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changed.where(F.col("op") != "d").drop("op"))
+    row = F.struct(*cols)
+    rows = old.select(*keys, F.lit(0).alias("_event"), F.lit("").alias("op"), row.alias("_row")).unionByName(
+        events.select(*keys, F.lit(1).alias("_event"), "op", F.struct(*[F.col(f"after_{c}").alias(c) for c in cols]).alias("_row")))
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct("op", "_row"), "_event").alias("_last")).where(F.col("_last.op") != "d")
+    return last.select(*keys, "_last._row.*")
 
 
 def snapshot(df: DataFrame, spec: TableSpec, pos: int = 0) -> DataFrame:
@@ -203,48 +209,26 @@ def schema_violations(decoded: DataFrame) -> DataFrame:
     )
 
 
-def schema_history(decoded: DataFrame, records_per_bucket: int = 1_000_000) -> DataFrame:
+def schema_history(decoded: DataFrame) -> DataFrame:
     """Successive column sets of each topic, with position ranges and column changes.
 
-    A version is a maximal run of consecutive records (by pos) with one field set.
-    The compact (topic, pos, fields) projection is checkpointed, so the log is
-    decoded once for both the bucket bounds and the runs.
-    Runs are found inside pos buckets of about ``records_per_bucket`` records, so
-    no task holds a whole topic; the per-bucket runs are few and are merged across
-    bucket edges in a second, small step.
+    A version is a maximal run of consecutive records (by pos) with one field set. A topic's
+    records are compared and its versions numbered across tasks, so no task holds a whole topic,
+    however often its columns change.
     """
-    shared_root(decoded.sparkSession)
     recs = (
         decodable(decoded)
         .where(~F.col("tombstone") & F.col("row_fields").isNotNull())
         .select("topic", "pos", F.array_sort("row_fields").alias("fields"))
-        .checkpoint(eager=True)
-    )
-    stats = per_group(recs.groupBy("topic").agg(
-        F.min("pos").alias("_lo"), F.max("pos").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ))
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        ((F.col("_hi") - F.col("_lo")) / F.greatest(F.lit(1), F.ceil(F.col("_n") / records_per_bucket))).cast("bigint") + 1,
-    )
-    bucketed = recs.join(stats, "topic").withColumn("_b", ((F.col("pos") - F.col("_lo")) / width).cast("bigint"))
-    w = Window.partitionBy("topic", "_b").orderBy("pos")
-    starts = bucketed.withColumn("_prev", F.lag("fields").over(w)).withColumn(
-        "_new", F.col("_prev").isNull() | (F.col("_prev") != F.col("fields"))
-    ).withColumn("_run", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = starts.groupBy("topic", "_b", "_run").agg(
-        F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.first("fields").alias("columns")
     )
-    wt = Window.partitionBy("topic").orderBy("first_pos")
+    told = with_previous(placed(recs, work_dir(decoded.sparkSession, "schema-history"), ["topic", "pos"]), "topic", ["fields"])
+    starts = ~F.col("fields").eqNullSafe(F.col("previous.fields"))
     versions = (
-        runs.withColumn("_prev", F.lag("columns").over(wt))
-        .withColumn("_new", F.col("_prev").isNull() | (F.col("_prev") != F.col("columns")))
-        .withColumn("version", F.sum(F.col("_new").cast("int")).over(wt.rowsBetween(Window.unboundedPreceding, 0)))
+        running(told, "topic", F.sum, version=starts.cast("int"))
         .groupBy("topic", "version")
-        .agg(F.min("first_pos").alias("first_pos"), F.max("last_pos").alias("last_pos"), F.first("columns").alias("columns"))
+        .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.first("fields").alias("columns"),
+             F.max(F.when(starts, F.col("previous.fields"))).alias("earlier"))
     )
-    wv = Window.partitionBy("topic").orderBy("version")
-    prev = F.lag("columns").over(wv)
     empty = F.array().cast("array<string>")
     return versions.select(
         "topic",
@@ -252,6 +236,6 @@ def schema_history(decoded: DataFrame, records_per_bucket: int = 1_000_000) -> D
         "columns",
         "first_pos",
         "last_pos",
-        F.coalesce(F.array_sort(F.array_except("columns", prev)), empty).alias("added"),
-        F.coalesce(F.array_sort(F.array_except(prev, "columns")), empty).alias("dropped"),
+        F.coalesce(F.array_sort(F.array_except("columns", "earlier")), empty).alias("added"),
+        F.coalesce(F.array_sort(F.array_except("earlier", "columns")), empty).alias("dropped"),
     )

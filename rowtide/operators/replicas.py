@@ -113,3 +113,20 @@ def checksums(source: DataFrame, replicas: DataFrame, replica_ids: Sequence[str]
         F.coalesce(F.sum("rn"), F.lit(0)).cast("bigint").alias("replica_rows"),
         F.count_if(differs).cast("bigint").alias("differing_buckets"),
     ).withColumn("in_sync", F.col("differing_buckets") == 0)
+
+
+def catch_up(held: DataFrame, changes: DataFrame, members: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The state of every member replica after the changes that are newer than what it holds.
+
+    ``held`` has ``replica_id``, ``keys``, value columns, ``_pos`` and ``_deleted``; ``changes`` the same
+    without ``replica_id``, one row per key. Each row decides from its own position: a newer change
+    replaces it, an older one or one at the same position does not. Members without rows start empty,
+    and replicas that are no members drop out.
+    """
+    each = F.explode(F.array(*[F.lit(m) for m in members]) if members else F.array().cast("array<string>"))
+    columns = ["replica_id", *changes.columns]
+    rows = changes.withColumn("replica_id", each).select(*columns, F.lit(0).alias("_held")).unionByName(
+        held.where(F.col("replica_id").isin(list(members))).select(*columns, F.lit(1).alias("_held")))
+    values = [c for c in changes.columns if c not in keys]
+    newest = rows.groupBy("replica_id", *keys).agg(F.max_by(F.struct(*values), F.struct("_pos", "_held")).alias("_s"))
+    return newest.select("replica_id", *keys, "_s.*")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowtide.functions.text import is_guid
-from rowtide.session import shared_root
+from rowtide.operators.ordered import placed, running
+from rowtide.session import shared_root, work_dir
 from rowtide.specs import TableSpec
 
 
@@ -186,6 +187,20 @@ def assign_identity(
     return local.withColumn(column, checked).drop("_pid", "_idx")
 
 
+def not_yet_loaded(source: DataFrame, target: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:
+    """Source rows that the target still lacks, counting repeated rows.
+
+    Rows are the same if all ``columns`` are equal, NULL equal to NULL. Of a row found n times in the source
+    and m times in the target, the last n - m in the order of ``order_by`` are returned.
+    """
+    # A group's copies in the target come first and count below zero; a source row is lacking once the sum is above it.
+    loaded = target.groupBy(*columns).agg((-F.count(F.lit(1))).alias("_n"))
+    both = source.withColumn("_n", F.lit(1).cast("bigint")).unionByName(loaded, allowMissingColumns=True).withColumn("_same", F.xxhash64(*columns))
+    ordered = placed(both, work_dir(source.sparkSession, "not-yet-loaded"), ["_same", F.signum("_n"), order_by])
+    counted = running(ordered.withColumn("_row", F.struct(*columns)), "_row", F.sum, _sum=F.col("_n"))
+    return counted.where((F.col("_n") > 0) & (F.col("_sum") > 0)).select(*source.columns)
+
+
 def insert_values(
     spark: SparkSession, rows: Sequence[Sequence], columns: Sequence[str], schema: str
 ) -> DataFrame:

@@ -38,6 +38,26 @@ def load_initial_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return target
 
 
+def resume_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish a load that was interrupted: the valid backup rows that the target lacks, with new ids.
+
+    The rows are appended in a folder of this run, beside the target's own files, which stay as they are.
+    The last id issued is recorded there, too.
+    """
+    out = work_dir(spark, "resume-load")
+    cols = [c for c in INITIAL_TEST.column_names if c != "id"]
+    source = load(spark, data_dir, "initial_test_bkp").select(F.col("id").alias("source_id"), *cols)
+    target = load(spark, data_dir, "initial_test")
+    last_id = scalar(target.agg(F.max("id").alias("last_id")), "last_id") or 0
+    valid, _ = T.conform(source, INITIAL_TEST)
+    lacking = T.not_yet_loaded(valid, target, cols, "source_id")
+    numbered = T.assign_identity(lacking, ["source_id", *cols], column="id", last_id=last_id, maximum=INITIAL_TEST.identity_max)
+    numbered.select(F.col("id").cast("int").alias("id"), *cols).write.mode("append").parquet(f"{out}/added")
+    added = spark.read.parquet(f"{out}/added")
+    added.agg(F.coalesce(F.max("id"), F.lit(last_id)).cast("bigint").alias("last_id")).write.parquet(f"{out}/identity")
+    return added
+
+
 def conform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backup rows that break the declared column rules, with every reason."""
     src = load(spark, data_dir, "initial_test_bkp")

@@ -64,6 +64,19 @@ SELECT source_id, reasons FROM (SELECT id AS source_id, {_REASONS} AS reasons FR
 LOAD_INITIAL_TEST_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY id, name_test NULLS FIRST, desc_test NULLS FIRST, guid_for_test NULLS FIRST, insert_date NULLS FIRST) AS INTEGER) AS id, name_test, desc_test, guid_for_test, insert_date
 FROM (SELECT *, {_REASONS} AS reasons FROM initial_test_bkp) WHERE len(reasons) = 0"""
+RESUME_INITIAL_LOAD_SQL = f"""
+WITH s AS (
+  SELECT id AS source_id, name_test, desc_test, guid_for_test, insert_date,
+         row_number() OVER (PARTITION BY name_test, desc_test, guid_for_test, insert_date ORDER BY id) AS n
+  FROM (SELECT *, {_REASONS} AS reasons FROM initial_test_bkp) WHERE len(reasons) = 0
+),
+t AS (SELECT name_test, desc_test, guid_for_test, insert_date, count(*) AS m FROM initial_test GROUP BY ALL)
+SELECT CAST((SELECT coalesce(max(id), 0) FROM initial_test)
+            + row_number() OVER (ORDER BY s.source_id, s.name_test, s.desc_test, s.guid_for_test NULLS FIRST, s.insert_date) AS INTEGER) AS id,
+       s.name_test, s.desc_test, s.guid_for_test, s.insert_date
+FROM s LEFT JOIN t ON s.name_test = t.name_test AND s.desc_test = t.desc_test AND s.insert_date = t.insert_date
+     AND s.guid_for_test IS NOT DISTINCT FROM t.guid_for_test
+WHERE s.n > coalesce(t.m, 0)"""
 KEY_VIOLATIONS_SQL = """
 SELECT id, CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS problem, count(*) AS rows
 FROM initial_test_bkp GROUP BY id HAVING id IS NULL OR count(*) > 1"""

@@ -68,3 +68,17 @@ def replica_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member replica (and any replica holding rows): row counts and checksum agreement with the source."""
     return RP.checksums(load(spark, data_dir, "person_src"), load(spark, data_dir, "person_replica"),
                         member_ids(spark, data_dir), ["id"], PERSON_COLUMNS)
+
+
+def catch_up_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing replicas brought up to date, each row from the position it already holds.
+
+    Every replica is written to its own folder, with delete markers and positions.
+    """
+    out = work_dir(spark, "catch-up")
+    changes = C.apply_changes(C.changes_from_rows(topic_records(spark, data_dir, PERSON.topic), PERSON), PERSON.keys)
+    changes.write.parquet(f"{out}/changes")
+    state = RP.catch_up(load(spark, data_dir, "person_replica"), spark.read.parquet(f"{out}/changes"), member_ids(spark, data_dir), PERSON.keys)
+    state.write.partitionBy("replica_id").parquet(f"{out}/replicas")
+    written = spark.read.schema(state.schema).parquet(f"{out}/replicas")
+    return written.where(~F.col("_deleted")).select("replica_id", "id", *PERSON_COLUMNS, "_pos")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions import json as J
 from rowtide.operators import changes as C
+from rowtide.operators import history as H
 from rowtide.operators import records as R
 from rowtide.session import per_group, scalar, table_path, work_dir
 from rowtide.sources.changelog import read_changes
@@ -150,6 +151,20 @@ def person_as_of_position(spark: SparkSession, data_dir: str, pos_limit: int | N
     return res.target.select("id", "first_name", "last_name", "email")
 
 
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person with the positions between which it held, written as a table."""
+    out = work_dir(spark, "person-history")
+    changes = C.changes_from_rows(topic_records(spark, data_dir, PERSON.topic), PERSON)
+    H.row_history(changes, "id").write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where the log of departments and employees lacks a change."""
+    dept, emp = (H.change_chain(topic_records(spark, data_dir, spec.topic), spec) for spec in (DEPT, EMP))
+    return H.lost_changes(dept.unionByName(emp))
+
+
 def current_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Live rows of a table from its topic, deletes applied and unknown fields ignored."""
     decoded = topic_records(spark, data_dir, spec.topic)

@@ -284,3 +284,37 @@ s AS (SELECT a.target, min(a.pos) AS stop FROM a JOIN f ON a.target = f.target
 r AS (SELECT a.target, a.deleted, row_number() OVER (PARTITION BY a.target, a.key_id ORDER BY a.pos DESC, a.deleted DESC) AS rn
       FROM a LEFT JOIN s ON a.target = s.target WHERE a.pos < coalesce(s.stop, 9223372036854775807))
 SELECT target, count(*) AS rows_after, count(*) FILTER (WHERE NOT deleted) AS live_rows FROM r WHERE rn = 1 GROUP BY target""")
+
+PERSON_HISTORY_SQL = _with(f"""
+o AS (SELECT DISTINCT ON (key_id, pos) {PERSON_COLS}, pos, tombstone AS gone FROM v WHERE topic = 'pgsrc.public.person'
+      ORDER BY key_id, pos, tombstone DESC, first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST),
+p AS (SELECT *, lag(gone) OVER w AS was_gone, lag(first_name) OVER w AS f, lag(last_name) OVER w AS l, lag(email) OVER w AS e
+      FROM o WINDOW w AS (PARTITION BY id ORDER BY pos)),
+b AS (SELECT * FROM p WHERE CASE WHEN gone THEN NOT coalesce(was_gone, true) ELSE coalesce(was_gone, true)
+      OR first_name IS DISTINCT FROM f OR last_name IS DISTINCT FROM l OR email IS DISTINCT FROM e END),
+n AS (SELECT *, lead(pos) OVER (PARTITION BY id ORDER BY pos) AS to_pos FROM b)
+SELECT id, first_name, last_name, email, pos AS from_pos, to_pos FROM n WHERE NOT gone""")
+
+
+def _row(side: str) -> str:
+    # Only the compared fields of both tables; those a table lacks are NULL in all of its rows.
+    fields = ", ".join([f"json_extract_string(vj, '$.{side}.{c}')" for c in ("dname", "loc", "ename")]
+                       + [f"CAST(json_extract_string(vj, '$.{side}.{c}') AS DOUBLE)" for c in ("sal",)]
+                       + [f"CASE WHEN topic LIKE '%.emp' THEN CAST(json_extract_string(vj, '$.{side}.deptno') AS DOUBLE) END"])
+    return f"CASE WHEN json_type(vj, '$.{side}') = 'OBJECT' THEN row({fields}) END"
+
+
+LOST_CHANGES_SQL = _with(f"""
+o AS (SELECT DISTINCT ON (topic, key_id, pos) topic, key_id, pos, op, {_row('before')} AS b, CASE WHEN op <> 'd' THEN {_row('after')} END AS a
+      FROM v WHERE topic LIKE 'mssrc.salesdb.dbo.%' AND envelope AND NOT tombstone),
+p AS (SELECT *, lag(a) OVER w AS expected, lag(pos) OVER w AS previous_pos FROM o WINDOW w AS (PARTITION BY topic, key_id ORDER BY pos))
+SELECT topic, key_id, pos, op, previous_pos FROM p
+WHERE (op IN ('u', 'd') AND b IS DISTINCT FROM expected) OR (op = 'c' AND expected IS NOT NULL)""")
+
+CATCH_UP_REPLICAS_SQL = _with(f"""
+o AS (SELECT m.replica_id, {PERSON_COLS}, pos, tombstone AS gone, 0 AS held FROM v, replica_member m WHERE topic = 'pgsrc.public.person'
+      UNION ALL
+      SELECT replica_id, id, first_name, last_name, email, _pos, _deleted, 1 FROM person_replica
+      WHERE replica_id IN (SELECT replica_id FROM replica_member)),
+r AS (SELECT *, row_number() OVER (PARTITION BY replica_id, id ORDER BY pos DESC, held DESC, gone DESC) AS rn FROM o)
+SELECT replica_id, id, first_name, last_name, email, pos AS _pos FROM r WHERE rn = 1 AND NOT gone""")
