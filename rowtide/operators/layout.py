@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.relational import grouped_sum, sort_desc
+from rowtide.session import WORK_SUBDIR, paths, shared_root
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,31 @@ def bucket(df: DataFrame, key: str, buckets: int, name: str, path: str) -> str:
     return path
 
 
+RECORDS = "data_dir STRING, table_name STRING, layout STRING, kind STRING, path STRING, built_at TIMESTAMP"
+
+
+def _records_path(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/{WORK_SUBDIR}/layouts"
+
+
+def record(spark: SparkSession, data_dir: str, layout: Layout) -> None:
+    """Note in the shared folder that a layout of the tables in ``data_dir`` was built."""
+    row = spark.createDataFrame([(data_dir.rstrip("/"), layout.table_name, layout.layout, layout.kind, layout.path)], RECORDS.rsplit(",", 1)[0])
+    row.withColumn("built_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_records_path(spark))
+
+
+def recorded(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], Layout]:
+    """The newest layout of each table and name that was noted and still exists."""
+    if not paths(spark, _records_path(spark)):
+        return {}
+    rows = spark.read.schema(RECORDS).parquet(_records_path(spark)).where(F.col("data_dir") == data_dir.rstrip("/"))
+    found = {}
+    for r in rows.orderBy("built_at").collect():
+        if paths(spark, r["path"]):
+            found[r["table_name"], r["layout"]] = Layout(r["table_name"], r["layout"], r["kind"], r["path"])
+    return found
+
+
 def _files(spark: SparkSession, layout: Layout, columns: Sequence[str] = ()) -> DataFrame:
     df = spark.read.parquet(layout.path)
     return df.select(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import layout as Lo
-
 from rowtide.session import broadcast_if_small, load, table_path, work_dir
 
 CLUSTER_KEYS = ("Score", "CreationDate")
@@ -25,7 +24,9 @@ def _partitions(spark: SparkSession, rows_per_file: int, df: DataFrame) -> int:
 
 def build_clustered(spark: SparkSession, data_dir: str, root: str, rows_per_file: int = 1_000_000) -> str:
     comments = load(spark, data_dir, "qa_comments")
-    return Lo.cluster(comments, CLUSTER_KEYS, f"{root}/qa_comments_by_score", _partitions(spark, rows_per_file, comments))
+    path = Lo.cluster(comments, CLUSTER_KEYS, f"{root}/qa_comments_by_score", _partitions(spark, rows_per_file, comments))
+    Lo.record(spark, data_dir, Lo.Layout("qa_comments", "clustered_score", "clustered", path))
+    return path
 
 
 def build_covering(spark: SparkSession, data_dir: str, root: str, name: str | None = None, replace: bool = False,
@@ -34,14 +35,16 @@ def build_covering(spark: SparkSession, data_dir: str, root: str, name: str | No
     name = name or f"qa_comments_cover_{uuid.uuid4().hex[:8]}"
     path = Lo.cover(spark, comments, COVER_KEYS, COVER_INCLUDE, name, root, replace=replace,
                     partitions=_partitions(spark, rows_per_file, comments), spread=("CreationDate",))
+    Lo.record(spark, data_dir, Lo.Layout("qa_comments", "covering_score_user", "covering", path))
     return name, path
 
 
 def build_bucketed(spark: SparkSession, data_dir: str, root: str, buckets: int = DEFAULT_BUCKETS) -> tuple[str, str]:
     tag = uuid.uuid4().hex[:8]
     votes, comments = f"qa_votes_by_post_{tag}", f"qa_comments_by_post_{tag}"
-    Lo.bucket(load(spark, data_dir, "qa_votes"), "PostId", buckets, votes, f"{root}/{votes}")
-    Lo.bucket(load(spark, data_dir, "qa_comments"), "PostId", buckets, comments, f"{root}/{comments}")
+    for table, name in (("qa_votes", votes), ("qa_comments", comments)):
+        path = Lo.bucket(load(spark, data_dir, table), "PostId", buckets, name, f"{root}/{name}")
+        Lo.record(spark, data_dir, Lo.Layout(table, "bucketed_post", "bucketed", path))
     return votes, comments
 
 
@@ -82,38 +85,35 @@ def bucketed_votes(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BU
 
 
 def all_layouts(spark: SparkSession, data_dir: str) -> list[Lo.Layout]:
-    """Build every layout of the Q&A tables in a fresh folder and list them with the base tables."""
-    root = work_dir(spark, "layouts")
-    clustered = build_clustered(spark, data_dir, root)
-    _, covering = build_covering(spark, data_dir, root)
-    votes_b, comments_b = build_bucketed(spark, data_dir, root)
-    return [
-        Lo.Layout("qa_comments", "base", "base", table_path(data_dir, "qa_comments")),
-        Lo.Layout("qa_votes", "base", "base", table_path(data_dir, "qa_votes")),
-        Lo.Layout("qa_comments", "clustered_score", "clustered", clustered),
-        Lo.Layout("qa_comments", "covering_score_user", "covering", covering),
-        Lo.Layout("qa_comments", "bucketed_post", "bucketed", f"{root}/{comments_b}"),
-        Lo.Layout("qa_votes", "bucketed_post", "bucketed", f"{root}/{votes_b}"),
-    ]
+    """The Q&A tables and their layouts. Those built before are taken as they are; only missing ones are built."""
+    known = Lo.recorded(spark, data_dir)
+    if ("qa_comments", "clustered_score") not in known:
+        build_clustered(spark, data_dir, work_dir(spark, "cluster"))
+    if ("qa_comments", "covering_score_user") not in known:
+        build_covering(spark, data_dir, work_dir(spark, "cover"))
+    if not {("qa_votes", "bucketed_post"), ("qa_comments", "bucketed_post")} <= set(known):
+        build_bucketed(spark, data_dir, work_dir(spark, "bucket"))
+    tables = [Lo.Layout(t, "base", "base", table_path(data_dir, t)) for t in ("qa_comments", "qa_votes")]
+    return tables + list(Lo.recorded(spark, data_dir).values())
 
 
 def layout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and megabytes of the Q&A tables and their layouts, largest first."""
     return Lo.sizes(spark, all_layouts(spark, data_dir))
 
 
 def layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layouts of the Q&A tables, and whether each still holds what its table does."""
     tables = {"qa_comments": load(spark, data_dir, "qa_comments"), "qa_votes": load(spark, data_dir, "qa_votes")}
     copies = [lay for lay in all_layouts(spark, data_dir) if lay.kind != "base"]
     return Lo.inventory(spark, tables, copies)
 
 
 def scan_cost(spark: SparkSession, data_dir: str, column: str = "Score", low=11, high=None) -> DataFrame:
+    """What a range filter on comments must read under each layout."""
     comments = [lay for lay in all_layouts(spark, data_dir) if lay.table_name == "qa_comments"]
     return Lo.scan_cost(spark, comments, column, low, high)
 
 
 def row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lo.with_provenance(load(spark, data_dir, "qa_votes"), "qa_votes", ["Id"])
-
-
-

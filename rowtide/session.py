@@ -40,6 +40,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{WORK_SUBDIR}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, in any storage that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().toString() for f in fs.globStatus(hpath) or []]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
