@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import texts
 from rowtide.llm.components import components, saved
+from rowtide.llm.texts import packed
 from rowtide.session import shared_root, work_dir
 
 BANDS, ROWS = 28, 5
@@ -237,13 +238,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without all but the smallest id of every near-duplicate group.
 
-    Null and empty texts stay, as do rows without an id. Rows that repeat an id keep one of them.
+    Null and empty texts stay, as do rows without an id. Rows of one id with different texts are told
+    apart, so each stays unless its own text is a near copy. Of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, threshold, id_column, text_column)
-    others = groups.where(F.col(id_column) != F.col("group_id")).select(F.col(id_column).alias("dropped")).distinct()
-    kept = docs.join(others, docs[id_column] == others["dropped"], "left_anti")
-    repeated = groups.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    named = kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column])
-    return named.unionByName(kept.where(F.col(id_column).isNull()))
+    text = docs[text_column].cast("string")
+    key = F.when(docs[id_column].isNotNull(), F.struct(docs[id_column].alias("id"), F.xxhash64(text).alias("tag"))).alias("key")
+    groups = near_duplicate_groups(docs.select(key, text.alias("text")), threshold, "key", "text")
+    others = groups.where(F.col("key") != F.col("group_id")).select(F.col("key").alias("dropped")).distinct()
+    rows = packed(docs, key=key)
+    kept = rows.join(others, F.col("key") == F.col("dropped"), "left_anti")
+    if not groups.where(F.col("key").isNotNull()).groupBy("key").count().where("count > 1").isEmpty():
+        kept = kept.where(F.col("key").isNotNull()).dropDuplicates(["key"]).unionByName(kept.where(F.col("key").isNull()))
+    return kept.select("row.*")

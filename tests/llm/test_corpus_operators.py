@@ -108,6 +108,13 @@ def test_one_row_of_each_near_duplicate_group_stays(documents):
     assert drop_near_duplicates(documents()).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(documents):
+    rng = random.Random(6)
+    one, two, three = (prose(rng, 50) for _ in range(3))
+    kept = drop_near_duplicates(documents((5, one), (5, two), (5, two), (6, one + " more"), (4, three), (5, three)))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(5, one), (5, two), (4, three)])
+
+
 # Quality
 
 
