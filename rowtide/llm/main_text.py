@@ -39,7 +39,7 @@ BLOCKS = frozenset(
 
 #: Elements whose content is no markup, and others of which a reader sees no text or only controls.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNREAD = frozenset("audio button canvas datalist noscript object select svg template video".split())
+UNREAD = frozenset("audio button canvas datalist noscript object select template video".split())
 
 #: An element that opens ends the nearest open one of these, unless it stands in a list or table of its own.
 ENDED_BY = {
@@ -53,7 +53,7 @@ ENDED_BY = {
 
 #: What tags say about their content, one feature each.
 TAG_GROUPS = (
-    "article main", "section", "div", "p", "h1 h2 h3 h4 h5 h6 hgroup", "ul ol dl menu", "li dt dd", "table tbody thead tfoot tr caption",
+    "article main", "section", "div", "p", "h1", "h2 h3 h4 h5 h6 hgroup", "ul ol dl menu", "li dt dd", "table tbody thead tfoot tr caption",
     "nav", "header", "footer", "aside", "form fieldset legend search", "blockquote pre figure figcaption",
 )
 
@@ -89,24 +89,29 @@ MARK = "\ue000"
 
 
 def is_hidden(attributes: str) -> bool:
-    """Whether an element with these attributes is hidden: by one of that name, or by its style."""
+    """Whether an element with these attributes is hidden: by one of that name, or by its style.
+
+    A part that is only collapsed until a search finds something in it is not.
+    """
     for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or name.lower() == "style" and _NOT_SHOWN.search("".join(values)):
+        if name.lower() == "hidden" and "".join(values).strip().lower() != "until-found" or name.lower() == "style" and _NOT_SHOWN.search("".join(values)):
             return True
     return False
 
 
-def annotation_end(page: str, at: int) -> int:
-    """Where the annotation of a formula ends whose content begins at ``at``; ``at`` if nothing ends it.
+def annotation_ends(page: str) -> dict[int, int]:
+    """Where the annotations of all formulas of a page end, by where their content begins.
 
-    An annotation repeats the formula in another notation, and may hold formulas of its own.
+    An annotation repeats the formula in another notation, and may hold formulas of its own. Those that
+    nothing ends are left out.
     """
-    level = 1
-    for tag in _FORMULA.finditer(page, at):
-        level += -1 if tag[1] else not tag[2]
-        if not level:
-            return tag.start()
-    return at
+    ends, opened = {}, []
+    for tag in _FORMULA.finditer(page):
+        if not tag[1]:
+            opened += [] if tag[2] else [tag.end()]
+        elif opened:
+            ends[opened.pop()] = tag.start()
+    return ends
 
 
 class PageTrees:
@@ -143,7 +148,7 @@ class PageTrees:
         stack: list[tuple[str, int]] = [("", root)]
         unread, link, at = 0, False, 0  # unread: the height of the stack at an element without readable text
         line: list[str] = []
-        linked = 0
+        linked, annotations = 0, None
 
         def end_line() -> None:
             nonlocal linked
@@ -189,7 +194,9 @@ class PageTrees:
                 end = _RAW_END[tag].search(page, at)
                 at = end.start() if end else len(page)
             elif tag in ("annotation", "annotation-xml"):
-                at = at if found[3].endswith("/") else annotation_end(page, at)
+                if annotations is None:
+                    annotations = annotation_ends(page)
+                at = annotations.get(at, at)
             elif tag in BLOCKS or tag in UNREAD:
                 end_line()
                 if tag in BLOCKS and stack[-1][0] == "p":
@@ -214,7 +221,7 @@ class PageTrees:
                     unread = len(stack) - 1
             elif tag == "a":
                 link = True
-            elif tag in ("br", "td", "th"):
+            elif tag in ("br", "td", "th", "text"):
                 line.append(" ")
         end_line()
         close(0)
@@ -234,6 +241,7 @@ class PageTrees:
         before = np.concatenate([[0.0], np.cumsum([len(t or "") for t in self.text])])
         chars, linked, leaves = before[last] - before[node], within(np.array(self.linked)), within(leaf)
         words = within(np.array([t.count(" ") + 1 if t else 0 for t in self.text]))
+        rights = within(np.array([("©" in t) if t else 0 for t in self.text]))
         marks = within(np.array([t.count(". ") + t.count(", ") + (t[-1] in ".!?:") if t else 0 for t in self.text]))
         order = np.lexsort((node, parent))
         same = parent[order[1:]] == parent[order[:-1]]
@@ -247,7 +255,7 @@ class PageTrees:
             np.log1p(chars), np.log1p(words), linked / np.maximum(chars, 1), chars / (last - node), marks / np.maximum(words, 1),
             words / np.maximum(leaves, 1), np.log1p(leaves), leaf, depth, np.log1p(place), np.log1p(siblings),
             chars / np.maximum(chars[up], 1), chars / np.maximum(chars[root], 1), (before[node] - before[root]) / np.maximum(chars[root], 1),
-            np.log1p(previous), np.log1p(following), linked[up] / np.maximum(chars[up], 1), np.log1p(chars[up]),
+            np.log1p(previous), np.log1p(following), rights / np.maximum(leaves, 1), linked[up] / np.maximum(chars[up], 1), np.log1p(chars[up]),
         ]
         return np.column_stack([*numbers, bits[0], bits[1]]).astype(np.float32)
 
@@ -310,7 +318,7 @@ def compose_page(rng: random.Random) -> str:
             names = f' class="{word()}"'
         return f"<{tag}{names}>{inner}</{tag}>"
 
-    link = lambda low=1, high=5: f'<a href="/{word()}">{" ".join(word() for _ in range(rng.randrange(low, high)))}</a>'
+    link = lambda low=1, high=5: f'<a href="/{word()}">{" ".join(word() for _ in range(rng.randrange(low, high)))}{rng.choice(["", "", "", ".", "!"])}</a>'
 
     def menu() -> str:
         links = [link() for _ in range(rng.randrange(3, 14))]
@@ -354,20 +362,33 @@ def compose_page(rng: random.Random) -> str:
             lambda: f"<figure><img src=x><figcaption>{text(2, 20)}</figcaption></figure>",
             lambda: f"<div>{text(*size)}</div>",
             lambda: f"<pre>{text(3, 40)}</pre>",
+            lambda: f"<figure><svg><text x=1>{text(1, 4)}</text><text x=2>{prose(1, 3)}</text></svg></figure>",
+            lambda: f"<details><summary>{text(1, 6)}</summary><p>{text(*size)}</p></details>",
+            sources, sources,
         ])()
 
+    def sources() -> str:
+        """A list of links that belongs to the article, mostly under a heading."""
+        listed = "".join(f'<li><a href="/{word()}">{MARK}{prose(2, 10)}</a>{rng.choice(["", " " + prose(1, 6)])}</li>' for _ in range(rng.randrange(1, 7)))
+        return f"<h{(h := rng.randrange(2, 4))}>{MARK}{prose(1, 4)}</h{h}>" + rng.choice([f"<ul>{listed}</ul>", f"<ol>{listed}</ol>"])
+
     inner = [piece() for _ in range(rng.choice([1, 1, 2, 4, 8, 16, 30]))]
     if chance(0.1):
         inner.insert(0, f"<p>{MARK}{prose(500, 6000)}</p>")
     if chance(0.85):
-        inner.insert(0, f"<h1>{MARK}{prose(1, 14)}</h1>")
+        title = MARK + (word() if chance(0.2) else prose(1, 14))
+        inner.insert(0, rng.choice([f"<h1>{title}</h1>"] * 4 + [f"<header><h1>{title}</h1></header>", f"<div>{title}</div>"]))
     for kind in ("advert", "share", "side", "notice"):
         if chance(0.15):
             inner.insert(rng.randrange(len(inner) + 1), boilerplate[kind]())
     article = "".join(inner)
     if chance(0.06):
         article = ""
-    elif chance(0.9):
+    elif chance(0.25):
+        # Nothing tells that this is the article but where it stands and how it reads.
+        article = re.sub(r"<(/?)(?:p|h\d)>", r"<\1div>", article) if chance(0.4) else article
+        article = rng.choice([article, f"<div>{article}</div>", f"<div class={word()}><div>{article}</div></div>", f"<main>{article}</main>"])
+    elif chance(0.95):
         article = named("article article main section", 0, article, 0.3)
         article = named("main section", 0, article, 0.5) if chance(0.3) else article
     above = [boilerplate[k]() for k in ("header", "menu", "advert", "notice", "form", "side") if chance(0.5)]

@@ -18,6 +18,7 @@ from rowtide.llm.quality import grade_texts, grades_from_labels, train_grades
 from rowtide.llm.source_mixing import mix_sources
 from rowtide.llm.token_counts import count_tokens
 from rowtide.llm.url_filter import judge_urls, split_url
+from tests.llm.written_pages import PAGES
 
 
 def prose(rng, n, vocabulary=4000):
@@ -392,8 +393,9 @@ def lines_of(page):
 
 
 def test_only_hidden_elements_are_skipped():
-    shown = ['data-title="A hidden gem"', 'title="The hidden cost"', 'class="hidden md:block"', "title='use display:none'", "data-hidden", "class=hidden", 'style="color:red"']
-    hidden = ["hidden", "HIDDEN=''", 'class="a" hidden', 'hidden="until-found" id=b', 'style="color:red; display : none"', "style=display:none"]
+    shown = ['data-title="A hidden gem"', 'title="The hidden cost"', 'class="hidden md:block"', "title='use display:none'", "data-hidden", "class=hidden", 'style="color:red"',
+             'hidden="until-found" id=b']
+    hidden = ["hidden", "HIDDEN=''", 'class="a" hidden', 'style="color:red; display : none"', "style=display:none"]
     assert [a for a in shown + hidden if lines_of(f"<article {a}>text</article>")] == shown
 
 
@@ -407,6 +409,25 @@ def test_formulas_stay_in_their_line_without_annotations():
         assert lines_of(f"<p>Here {formula.format(note)} holds.</p><p>Next.</p>") == ["Here E=m holds.", "Next."]
 
 
+#: Nothing on this page tells its last line from the article but what it says.
+UNMARKED_FOOTER = "plain divisions"
+
+
+@pytest.mark.parametrize("name", list(PAGES))
+def test_articles_of_written_pages_come_out_whole(extractor, name):
+    body, article = PAGES[name]
+    found = main_text.main_texts([f"<!DOCTYPE html><html><head><title>Tarn Courier</title></head><body>{body}</body></html>"], extractor)[0]
+    lines = found.split("\n") if found else []
+    assert [x for x in lines if x in article] == article
+    assert name == UNMARKED_FOOTER or lines == article
+
+
+def test_unclosed_annotations_are_read_in_one_pass():
+    trees = main_text.PageTrees()
+    trees.add("<p>x</p>" + "<math><annotation>y" * 30_000)
+    assert trees.text[2] == "x"
+
+
 def test_page_text_is_decoded_and_split_into_blocks(spark, extractor):
     long = "A sentence of an article, with some words in it. " * 3000
     pages = [
