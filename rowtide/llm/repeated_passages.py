@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import texts
+from rowtide.llm.components import saved
 from rowtide.session import shared_root, work_dir
 
 GRAM = 64
@@ -315,7 +316,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 200, id_column: str = "
     whose = {"id": F.coalesce(docs[id_column].try_cast("long"), F.xxhash64(docs[id_column].cast("string"), text)), "tag": F.hash(text)}
     bodies = docs.select(*[c.alias(k) for k, c in whose.items()], text.alias("text"))
     marks = bodies.mapInArrow(_marks(length), "id long, tag int, key long, place long")
-    shared = marks.groupBy("key").count().where("count > 1").select("key")
+    # Written first: Spark splits a frequent key of the marks only if the other side is no aggregate of its own stage.
+    shared = saved(marks.groupBy("key").count().where("count > 1").select("key"), f"{path}/shared")
     listed = marks.join(shared, "key").groupBy("id", "tag").agg(F.collect_list(F.struct("place", "key")).alias("marks"))
     cut = bodies.join(listed, ["id", "tag"]).mapInArrow(_strings(length), f"id long, tag int, start int, {_STRING}")
     cut.write.parquet(f"{path}/strings", compression="zstd")
