@@ -194,7 +194,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
     # One member for each distinct text; buckets with a single one link nothing.
     members = sketch.join(firsts.select(F.col("first").alias("id")).distinct(), "id").select("id", F.posexplode("bands").alias("band", "bucket"))
     members = members.select("id", F.xxhash64("band", "bucket").alias("bucket")).distinct()
-    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    # Spark splits a crowded bucket of the members only if the other side of the join is no aggregate of its own stage.
+    crowded = saved(members.groupBy("bucket").count().where("count > 1").select("bucket"), f"{path}/crowded")
     members = saved(members.join(crowded, "bucket"), f"{path}/members")
     wanted = texts_of.join(members.select("id").distinct(), "id", "left_semi")
     schema = f"id {id_type}, regions binary, " + ", ".join(f"{p} long" for p in PARITY)
@@ -222,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_column: st
         if turn == len(LEADS) - 1:
             break
         rest = waiting.join(chosen, ["bucket", "id"], "left_anti").drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        several = rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
+        several = saved(rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket"), f"{path}/several-{turn}")
         waiting = saved(rest.join(several, "bucket"), f"{path}/waiting-{turn}")
         if waiting.isEmpty():
             break
