@@ -1,7 +1,7 @@
 """From raw documents to a training order, in five stages.
 
-Each stage takes what the one before it kept, and its result is a Parquet table. A failed run can
-go on from the last table that was written.
+Each stage takes what the one before it kept, and its result is a Parquet table in a folder of the run.
+A lost executor therefore costs work of its own stage only. Each run starts from the documents.
 """
 
 from __future__ import annotations
