@@ -144,35 +144,49 @@ def test_grades_tell_held_out_texts_apart(spark, documents):
 # Wording
 
 
-def score_plainly(rows, penalty=0.4):
-    split = [(t or "").lower().split() for t in rows]
-    words, pairs = Counter(w for s in split for w in s), Counter(p for s in split for p in zip(s, s[1:], strict=False))
-    out = []
-    for s in split:
-        score = 0.0
-        for i, w in enumerate(s):
-            if i and pairs[s[i - 1], w]:
-                score += math.log(pairs[s[i - 1], w] / words[s[i - 1]])
-            else:
-                score += math.log(words[w] / sum(words.values()) * (penalty if i else 1))
-        out.append((len(s), score))
-    return out
+def score_plainly(rows, corpus=None, order=2, penalty=0.4):
+    split = lambda texts: [tuple((t or "").lower().split()) for t in texts]
+    known = Counter(s[i : i + n] for s in split(rows if corpus is None else corpus) for n in range(1, order + 1) for i in range(len(s) - n + 1))
+    total = sum(times for run, times in known.items() if len(run) == 1) or 1
+
+    def share(run):
+        if len(run) == 1:
+            return (known[run] or 1) / total
+        return known[run] / known[run[:-1]] if known[run] else penalty * share(run[1:])
+
+    return [(len(s), sum(math.log(share(s[max(0, i - order) : i])) for i in range(1, len(s) + 1))) for s in split(rows)]
 
 
-@pytest.mark.parametrize("frequent, part_bytes", [(1_000_000, 32 << 20), (5, 1000), (0, 1000)])
-def test_wording_scores_match_plain_counts(documents, monkeypatch, frequent, part_bytes):
+@pytest.mark.parametrize("order, frequent, part_bytes", [(2, 1_000_000, 32 << 20), (2, 5, 1000), (3, 0, 1000), (1, 5, 1000)])
+def test_wording_scores_match_plain_counts(documents, monkeypatch, order, frequent, part_bytes):
     monkeypatch.setattr(fluency, "FREQUENT", frequent)
     monkeypatch.setattr(fluency, "PART_BYTES", part_bytes)
     rng = random.Random(6)
     rows = [None, "", "  ", "w1é", "W1é w1é\tw1é"] + [prose(rng, rng.randrange(1, 80), 30) for _ in range(40)]
     rows += [rows[10]] * 4
     ids = [*range(len(rows) - 2), len(rows) - 3, None]
-    got = fluency.score_fluency(documents(*zip(ids, rows, strict=True))).collect()
+    got = fluency.score_fluency(documents(*zip(ids, rows, strict=True)), order=order).collect()
     key = lambda i, n, s: (i is None, i or 0, n, round(s, 6))
-    assert sorted(key(r["doc_id"], r["n_words"], r["log_score"]) for r in got) == sorted(key(i, *w) for i, w in zip(ids, score_plainly(rows), strict=True))
+    assert sorted(key(r["doc_id"], r["n_words"], r["log_score"]) for r in got) == sorted(key(i, *w) for i, w in zip(ids, score_plainly(rows, order=order), strict=True))
     assert fluency.score_fluency(documents()).count() == 0
 
 
+@pytest.mark.parametrize("order, penalty, frequent", [(2, 0.4, 1_000_000), (3, 0.4, 5), (3, 0.1, 0)])
+def test_texts_outside_the_counted_corpus_back_off_to_shorter_runs(documents, monkeypatch, order, penalty, frequent):
+    monkeypatch.setattr(fluency, "FREQUENT", frequent)
+    monkeypatch.setattr(fluency, "PART_BYTES", 1000)
+    rng = random.Random(8)
+    corpus = [None, "", "a", *(prose(rng, rng.randrange(1, 60), 25) for _ in range(40))]
+    rows = [None, "", "unheard", "a", "unheard of words", *(prose(rng, rng.randrange(1, 60), 35) for _ in range(30)), corpus[5]]
+    counts = fluency.count_ngrams(documents(*enumerate(corpus)), order=order)
+    got = fluency.score_against(documents(*enumerate(rows)), counts, penalty=penalty).orderBy("doc_id").collect()
+    plain = score_plainly(rows, corpus, order, penalty)
+    assert [r["n_words"] for r in got] == [n for n, _ in plain]
+    assert [r["log_score"] for r in got] == pytest.approx([s for _, s in plain])
+    nothing = fluency.count_ngrams(documents(), order=order)
+    assert [r["log_score"] for r in fluency.score_against(documents((1, "a b")), nothing).collect()] == [0.0]
+
+
 def test_a_pair_that_occurs_once_scores_its_share_of_the_first_word(documents):
     got = {r["doc_id"]: r["log_score"] for r in fluency.score_fluency(documents((1, "a b"), (2, "a c a"), (3, "d"))).collect()}
     assert got == pytest.approx({1: math.log(3 / 6 * 1 / 3), 2: math.log(3 / 6 * 1 / 3 * 1 / 1), 3: math.log(1 / 6)})
