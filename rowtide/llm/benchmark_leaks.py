@@ -21,7 +21,7 @@ from rowtide.llm.texts import packed
 #: Edits allowed for each letter of an item.
 ERROR_RATE = 0.05
 
-#: Shorter items may stand in a text by chance: they are searched for as they are, and drop no document.
+#: Shorter items may stand in a text by chance: unless told otherwise, they drop no document.
 LEAST_LETTERS = 40
 
 #: Letters of test items that one pass over the documents looks for; more items take more passes.
@@ -69,10 +69,10 @@ def stands_alone(text: str, first: int, last: int) -> bool:
 
 
 class ItemFinder:
-    """An automaton over the pieces of all items; a short item is a single piece."""
+    """An automaton over the pieces of all items; an item too short for an edit is a single piece."""
 
     def __init__(self, items: Iterable[str], error_rate: float):
-        self.items = [(item, int(len(item) * error_rate) if len(item) >= LEAST_LETTERS else 0) for item in items]
+        self.items = [(item, int(len(item) * error_rate)) for item in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (item, errors) in enumerate(self.items):
             for place, piece in cut_item(item, errors):
@@ -89,7 +89,7 @@ class ItemFinder:
         for end, whose in self.automaton.iter(text):
             for k, before in whose:
                 item, errors = self.items[k]
-                if len(item) < LEAST_LETTERS:
+                if not errors:
                     if k not in short and stands_alone(text, end + 1 - len(item), end + 1):
                         short.add(k)
                     continue
@@ -133,7 +133,7 @@ def find_leaks(
 
     An item leaks into a document if some passage of the text differs from it by at most
     ``error_rate`` edits for each letter. Case and the kind of white space make no difference.
-    ``distance`` is that of the nearest passage. An item with fewer than 40 letters leaks only where it stands as
+    ``distance`` is that of the nearest passage. An item too short for a single edit leaks only where it stands as
     it is, not within a word. Items with fewer than ``shortest`` letters, null and empty ones take no
     part; equal items leak each under its own id. A null or empty text has no leaks.
     Equal rows get equal leaks; an empty table gives an empty one; columns may have any names.
