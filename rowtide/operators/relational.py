@@ -186,3 +186,41 @@ def kth_smallest(df: DataFrame, column: str, k: int, partitions: int | None = No
             return part.offset(k - seen).first()[column]
         seen += row["count"]
     return None
+
+
+def post_activity(comments: DataFrame, votes: DataFrame, vote_types: DataFrame) -> DataFrame:
+    """Comments and votes of each post side by side.
+
+    Each table is counted by post before the two meet, so no comment is repeated for a vote, and a
+    busy post is one row in the join.
+    """
+    said = comments.groupBy("PostId").agg(
+        F.count("*").alias("comments"), F.count_distinct("UserId").alias("commenters"), F.sum("Score").alias("comment_score"))
+    counted = votes.groupBy("PostId", "VoteTypeId").agg(F.count("*").alias("_n"))
+    named = with_name(counted, "VoteTypeId", vote_types, "Id", "Name", "_name")
+    of_type = lambda name: F.sum(F.when(F.col("_name") == name, F.col("_n")))
+    voted = named.groupBy("PostId").agg(F.sum("_n").alias("votes"), of_type("UpVote").alias("up_votes"), of_type("DownVote").alias("down_votes"))
+    numbers = ["comments", "commenters", "comment_score", "votes", "up_votes", "down_votes"]
+    return said.join(voted, "PostId", "full_outer").select("PostId", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in numbers])
+
+
+def broken_references(rows: DataFrame, column: str, targets: DataFrame, key: str) -> DataFrame:
+    """``missing_id`` and ``rows``: values of ``column`` that no target's ``key`` has, and how many rows hold each.
+
+    Values are counted first, so a frequent one is a single row in the join. NULL refers to nothing.
+    """
+    held = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("missing_id")).agg(F.count("*").alias("rows"))
+    return held.join(targets.select(F.col(key).cast("bigint").alias("missing_id")), "missing_id", "left_anti")
+
+
+def repeated_groups(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The lowest ``key`` (as ``keep_<key>``) of each group of rows that differ at most in case and trailing blanks."""
+    folded = [fold_case_rtrim(F.col(c)).alias(f"_{c}") for c in columns]
+    groups = df.groupBy(*folded).agg(F.min(key).alias(f"keep_{key}"), F.count("*").alias("_n"))
+    return groups.where("_n > 1").drop("_n")
+
+
+def repeats(df: DataFrame, groups: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``keep_<key>`` of every row that repeats another with a lower key; ``groups`` are those of ``repeated_groups``."""
+    folded = df.select(key, *[fold_case_rtrim(F.col(c)).alias(f"_{c}") for c in columns])
+    return folded.join(groups, [f"_{c}" for c in columns]).where(F.col(key) != F.col(f"keep_{key}")).select(key, f"keep_{key}")

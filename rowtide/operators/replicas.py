@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import broadcast_if_small
+
 
 def replica_status(members: DataFrame, replica_rows: DataFrame, log: DataFrame, topic: str) -> DataFrame:
     """Per member replica: role, newest applied pos, newest logged pos and pending changes.
@@ -130,3 +132,26 @@ def catch_up(held: DataFrame, changes: DataFrame, members: Sequence[str], keys:
     values = [c for c in changes.columns if c not in keys]
     newest = rows.groupBy("replica_id", *keys).agg(F.max_by(F.struct(*values), F.struct("_pos", "_held")).alias("_s"))
     return newest.select("replica_id", *keys, "_s.*")
+
+
+def failover_loss(members: DataFrame, held: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What each secondary would lose if it took over from a primary of its group now.
+
+    One row for each change that the primary has applied and the secondary has not, if it makes a
+    difference: ``change`` is 'insert', 'update' or 'delete', and the values are the primary's.
+    """
+    side = lambda role, name: members.where(F.col("role_desc") == role).select("group_id", F.col("replica_id").alias(name))
+    pairs = broadcast_if_small(side("PRIMARY", "primary_id").join(side("SECONDARY", "secondary_id"), "group_id").drop("group_id"))
+    first = held.join(pairs, held["replica_id"] == pairs["primary_id"]).select("primary_id", F.col("secondary_id").alias("replica_id"), *keys, "_pos", "_deleted", *columns)
+    second = held.select("replica_id", *keys, F.struct("_pos", "_deleted", *columns).alias("_s"))
+    missing, gone = F.col("_s").isNull(), F.coalesce(F.col("_s._deleted"), F.lit(True))
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | ~F.col(c).eqNullSafe(F.col("_s")[c])
+    change = (
+        F.when(~F.col("_deleted") & gone, "insert")
+        .when(~F.col("_deleted") & differs, "update")
+        .when(F.col("_deleted") & ~gone, "delete")
+    )
+    behind = first.join(second, ["replica_id", *keys], "left").where(missing | (F.col("_pos") > F.col("_s._pos")))
+    return behind.withColumn("change", change).where("change IS NOT NULL").select("primary_id", "replica_id", *keys, "change", "_pos", *columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators import relational as Q
 from rowtide.operators import tables as T
 from rowtide.session import load, scalar, work_dir
 from rowtide.specs import INITIAL_TEST, PERSON
@@ -103,3 +104,14 @@ def insert_with_identity(spark: SparkSession, data_dir: str, rows=None) -> DataF
 def probe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero rows with the backup table's columns; fails when the table is missing."""
     return T.probe(load(spark, data_dir, "initial_test_bkp"))
+
+
+def repeated_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People entered again under a new id, and the lowest id of each, which is kept.
+
+    The groups are written first: the join then splits one that holds a large share of the rows.
+    """
+    people, columns = load(spark, data_dir, "person_src"), ["first_name", "last_name", "email"]
+    path = f"{work_dir(spark, 'repeated-people')}/groups"
+    Q.repeated_groups(people, "id", columns).write.parquet(path)
+    return Q.repeats(people, spark.read.parquet(path), "id", columns)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import relational as Q
 from rowtide.operators import tables as T
+from rowtide.plans.replication import current_table
 from rowtide.session import load, work_dir
+from rowtide.specs import DEPT, EMP
 
 BANDS = ((100, 150), (151, 200))
 
@@ -106,3 +108,24 @@ def copy_table_as(spark: SparkSession, data_dir: str, min_score_exclusive: int =
     """High-scoring comments copied into a new table (fails if the table exists)."""
     query = _t(spark, data_dir, "qa_comments").where(F.col("Score") > min_score_exclusive)
     return T.copy_table(query, f"{work_dir(spark, 'copy')}/comments_above")
+
+
+def post_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, commenters, scores and votes of each post."""
+    return Q.post_activity(*[_t(spark, data_dir, n) for n in ("qa_comments", "qa_votes", "qa_vote_types")])
+
+
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, vote types and departments that rows name but that do not exist; inner joins drop these rows."""
+    comments, votes, users, types = (_t(spark, data_dir, n) for n in ("qa_comments", "qa_votes", "qa_users", "qa_vote_types"))
+    emp, dept = (current_table(spark, data_dir, spec) for spec in (EMP, DEPT))
+    found = None
+    for table, rows, column, targets, key in (
+        ("qa_comments", comments, "UserId", users, "Id"),
+        ("qa_votes", votes, "UserId", users, "Id"),
+        ("qa_votes", votes, "VoteTypeId", types, "Id"),
+        ("emp", emp, "deptno", dept, "deptno"),
+    ):
+        part = Q.broken_references(rows, column, targets, key).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_id", "rows")
+        found = part if found is None else found.unionByName(part)
+    return found

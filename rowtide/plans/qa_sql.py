@@ -92,3 +92,13 @@ SELECT m + n AS id, f AS first_name, l AS last_name, e AS email
 FROM m, (VALUES (1, 'Ilsa', 'Varden', 'ilsa.varden@letters.test'), (2, 'Ilsa', 'Varden', 'ilsa.varden@letters.test'),
                 (3, 'Oren', 'Tal ', 'oren.tal@corp.example')) AS t(n, f, l, e)"""
 PROBE_TABLE_SQL = "SELECT * FROM initial_test_bkp WHERE 1 = 2"
+POST_ACTIVITY_SQL = """
+SELECT PostId, coalesce(comments, 0) AS comments, coalesce(commenters, 0) AS commenters, CAST(coalesce(comment_score, 0) AS BIGINT) AS comment_score,
+       coalesce(votes, 0) AS votes, coalesce(up_votes, 0) AS up_votes, coalesce(down_votes, 0) AS down_votes
+FROM (SELECT PostId, count(*) AS comments, count(DISTINCT UserId) AS commenters, sum(Score) AS comment_score FROM qa_comments GROUP BY 1)
+FULL JOIN (SELECT PostId, count(*) AS votes, count(*) FILTER (t.Name = 'UpVote') AS up_votes, count(*) FILTER (t.Name = 'DownVote') AS down_votes
+           FROM qa_votes v LEFT JOIN qa_vote_types t ON t.Id = v.VoteTypeId GROUP BY 1) USING (PostId)"""
+REPEATED_PEOPLE_SQL = """
+SELECT id, keep_id FROM (
+  SELECT id, min(id) OVER (PARTITION BY lower(rtrim(first_name)), lower(rtrim(last_name)), lower(rtrim(email))) AS keep_id FROM person_src)
+WHERE id <> keep_id"""

@@ -82,3 +82,8 @@ def catch_up_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     state.write.partitionBy("replica_id").parquet(f"{out}/replicas")
     written = spark.read.schema(state.schema).parquet(f"{out}/replicas")
     return written.where(~F.col("_deleted")).select("replica_id", "id", *PERSON_COLUMNS, "_pos")
+
+
+def failover_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person changes that would be lost if a secondary took over from its primary now, with the values to save."""
+    return RP.failover_loss(load(spark, data_dir, "replica_member"), load(spark, data_dir, "person_replica"), PERSON.keys, PERSON_COLUMNS)

@@ -20,7 +20,8 @@ from rowtide.functions import json as J
 from rowtide.operators import changes as C
 from rowtide.operators import history as H
 from rowtide.operators import records as R
-from rowtide.session import per_group, scalar, table_path, work_dir
+from rowtide.operators import repair as P
+from rowtide.session import load, per_group, scalar, table_path, work_dir
 from rowtide.sources.changelog import read_changes
 from rowtide.specs import DEPT, DREAM_ADDRESS, EMP, PERSON, TableSpec
 
@@ -496,3 +497,37 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = R.chain(change_log(spark, data_dir), steps)
     return out.select("pos", F.col("topic").alias("target"), "key_id", "op", "row")
+
+
+def erase_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rewritten so that nothing of a deleted row remains but its delete; malformed records go, too.
+
+    A replay of the written log gives the same tables. Topics outside the pattern pass unchanged.
+    """
+    out, log = work_dir(spark, "erased"), change_log(spark, data_dir)
+    decoded = R.decode(R.subscribe(log, pattern=ALL_TABLES_PATTERN))
+    valid = decoded.where(P.usable(decoded, [PERSON, DREAM_ADDRESS, DEPT, EMP], "mssrc."))
+    valid.select(*R.RAW_COLUMNS, "key_id", "tombstone", "envelope", "op").write.parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged")
+    P.newest_deletes(staged).write.parquet(f"{out}/deletes")
+    others = log.where(~F.col("topic").rlike(f"^(?:{ALL_TABLES_PATTERN})$")).select(*R.RAW_COLUMNS)
+    P.erase_deleted(staged, spark.read.parquet(f"{out}/deletes")).unionByName(others).write.parquet(f"{out}/log")
+    return read_changes(spark, f"{out}/log")
+
+
+def refetch_unreadable_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose newest change cannot be read, with their values from the source table.
+
+    The repairs are applied to the written person target at the positions of the unreadable
+    changes, so later changes still win.
+    """
+    out = work_dir(spark, "refetched")
+    decoded = C.with_typed_row(R.fitting(topic_records(spark, data_dir, PERSON.topic), PERSON), PERSON)
+    staged = stage(decoded, f"{out}/staged", extra=["_r", "key_field"])
+    repairs = P.refetched(P.unreadable_rows(staged, PERSON), load(spark, data_dir, "person_src"), PERSON)
+    repairs.write.parquet(f"{out}/repairs")
+    repairs = spark.read.parquet(f"{out}/repairs")
+    state = C.apply_changes(C.changes_from_typed(staged, PERSON), PERSON.keys)
+    settled = repairs.withColumnsRenamed({"pos": "_pos", "deleted": "_deleted"})
+    C.apply_changes(settled, PERSON.keys, state=state).write.parquet(f"{out}/target")
+    return repairs

@@ -318,3 +318,44 @@ o AS (SELECT m.replica_id, {PERSON_COLS}, pos, tombstone AS gone, 0 AS held FROM
       WHERE replica_id IN (SELECT replica_id FROM replica_member)),
 r AS (SELECT *, row_number() OVER (PARTITION BY replica_id, id ORDER BY pos DESC, held DESC, gone DESC) AS rn FROM o)
 SELECT replica_id, id, first_name, last_name, email, pos AS _pos FROM r WHERE rn = 1 AND NOT gone""")
+
+ERASE_DELETED_ROWS_SQL = _with("""c AS (
+  SELECT *, coalesce(tombstone OR (envelope AND json_extract_string(vj, '$.op') = 'd'), false) AS gone FROM d
+  WHERE regexp_full_match(topic, '(pgsrc|mssrc)\\..*') AND reason IS NULL AND key_id IS NOT NULL AND (tombstone OR envelope OR topic LIKE 'pgsrc.%')),
+n AS (SELECT topic, key_id, max(pos) AS newest FROM c WHERE gone GROUP BY ALL)
+SELECT c.pos, c.topic, c.key, CASE WHEN NOT c.gone THEN c.value END AS value, c.headers, c.arrived_at
+FROM c LEFT JOIN n ON n.topic = c.topic AND n.key_id = c.key_id WHERE c.gone OR n.newest IS NULL OR c.pos > n.newest
+UNION ALL
+SELECT pos, topic, key, value, headers, arrived_at FROM change_log WHERE NOT regexp_full_match(topic, '(pgsrc|mssrc)\\..*')""")
+
+REFETCH_UNREADABLE_PEOPLE_SQL = _with("""u AS (
+  SELECT key_id AS id, max(pos) FILTER (reason = 'bad_value') AS pos, max(pos) FILTER (reason IS NULL) AS read_to
+  FROM d WHERE topic = 'pgsrc.public.person' AND key_id IS NOT NULL GROUP BY 1)
+SELECT u.id, u.pos, s.id IS NULL AS deleted, s.first_name, s.last_name, s.email
+FROM u LEFT JOIN person_src s ON s.id = u.id WHERE u.pos > coalesce(u.read_to, -1)""")
+
+FAILOVER_LOSS_SQL = """
+WITH x AS (
+  SELECT p.replica_id AS primary_id, s.replica_id, a.id, a._pos, a.first_name, a.last_name, a.email,
+    CASE WHEN a._deleted THEN CASE WHEN NOT b._deleted THEN 'delete' END
+         WHEN b.id IS NULL OR b._deleted THEN 'insert'
+         WHEN (a.first_name, a.last_name, a.email) IS DISTINCT FROM (b.first_name, b.last_name, b.email) THEN 'update' END AS change
+  FROM replica_member p JOIN replica_member s ON s.group_id = p.group_id AND p.role_desc = 'PRIMARY' AND s.role_desc = 'SECONDARY'
+  JOIN person_replica a ON a.replica_id = p.replica_id
+  LEFT JOIN person_replica b ON b.replica_id = s.replica_id AND b.id = a.id
+  WHERE b.id IS NULL OR a._pos > b._pos)
+SELECT primary_id, replica_id, id, change, _pos, first_name, last_name, email FROM x WHERE change IS NOT NULL"""
+
+MISSING_DEPT_SQL = _with(
+    _latest("mssrc.salesdb.dbo.emp")
+    + f""", emp AS (SELECT {EMP_COLS} FROM latest),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY pos DESC, (tombstone OR op = 'd') DESC) AS rn FROM v WHERE topic = 'mssrc.salesdb.dbo.dept')
+SELECT 'emp' AS table_name, 'deptno' AS column_name, deptno AS missing_id, count(*) AS rows FROM emp
+WHERE deptno IS NOT NULL AND deptno NOT IN (SELECT key_id FROM r2 WHERE rn = 1 AND NOT (tombstone OR op = 'd')) GROUP BY ALL"""
+)
+BROKEN_REFERENCES_SQL = f"""
+SELECT 'qa_comments' AS table_name, 'UserId' AS column_name, UserId AS missing_id, count(*) AS rows
+FROM qa_comments WHERE UserId NOT IN (SELECT Id FROM qa_users) GROUP BY ALL
+UNION ALL SELECT 'qa_votes', 'UserId', UserId, count(*) FROM qa_votes WHERE UserId NOT IN (SELECT Id FROM qa_users) GROUP BY ALL
+UNION ALL SELECT 'qa_votes', 'VoteTypeId', VoteTypeId, count(*) FROM qa_votes WHERE VoteTypeId NOT IN (SELECT Id FROM qa_vote_types) GROUP BY ALL
+UNION ALL SELECT * FROM ({MISSING_DEPT_SQL})"""
