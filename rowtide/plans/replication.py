@@ -531,3 +531,31 @@ def refetch_unreadable_people(spark: SparkSession, data_dir: str) -> DataFrame:
     settled = repairs.withColumnsRenamed({"pos": "_pos", "deleted": "_deleted"})
     C.apply_changes(settled, PERSON.keys, state=state).write.parquet(f"{out}/target")
     return repairs
+
+
+def with_all_columns(state: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each row's ``fields`` with every column of its target (``target``, ``columns``); NULL where the row has none."""
+    filled = F.map_from_arrays("columns", F.transform("columns", lambda c: F.col("fields")[c]))
+    return state.join(columns, "target").withColumn("fields", F.when(~F.col("_deleted"), filled)).drop("columns")
+
+
+def evolve_stopped_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets that had stopped at an unknown field, completed: they get the columns they lack and all further records.
+
+    The targets are written as they stood when they stopped. Each then goes on from there with the
+    records from its stopping position on, and all of its rows get all of its columns.
+    """
+    out = work_dir(spark, "evolved")
+    routed_changes(change_log(spark, data_dir)).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    marks = target_marks(changes)
+    stops = per_group(marks.where(F.col("stopped_at").isNotNull()).select("target", "stopped_at"))
+    stopped = changes.join(stops, "target")
+    settle_below(changes.join(stops, "target", "left_semi"), marks).write.parquet(f"{out}/stopped")
+    before = spark.read.parquet(f"{out}/stopped")
+    later = stopped.where(F.col("_pos") >= F.col("stopped_at")).select(*before.columns)
+    names = stopped.select("target", F.explode(F.map_keys("fields")).alias("column")).distinct()
+    columns = per_group(names.groupBy("target").agg(F.array_sort(F.collect_list("column")).alias("columns")))
+    state = with_all_columns(C.apply_changes(later, ["target", "id"], state=before), columns)
+    state.write.partitionBy("target").parquet(f"{out}/targets")
+    return C.live(spark.read.schema(state.schema).parquet(f"{out}/targets")).select("target", "id", "fields")

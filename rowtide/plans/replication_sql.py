@@ -359,3 +359,24 @@ FROM qa_comments WHERE UserId NOT IN (SELECT Id FROM qa_users) GROUP BY ALL
 UNION ALL SELECT 'qa_votes', 'UserId', UserId, count(*) FROM qa_votes WHERE UserId NOT IN (SELECT Id FROM qa_users) GROUP BY ALL
 UNION ALL SELECT 'qa_votes', 'VoteTypeId', VoteTypeId, count(*) FROM qa_votes WHERE VoteTypeId NOT IN (SELECT Id FROM qa_vote_types) GROUP BY ALL
 UNION ALL SELECT * FROM ({MISSING_DEPT_SQL})"""
+
+DEPT_PAYROLL_SQL = _with(
+    _latest("mssrc.salesdb.dbo.emp")
+    + f""", e AS (SELECT deptno, count(*) AS employees, sum(coalesce(sal, 0)) AS payroll FROM (SELECT {EMP_COLS} FROM latest) GROUP BY 1),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY pos DESC, (tombstone OR op = 'd') DESC) AS rn FROM v WHERE topic = 'mssrc.salesdb.dbo.dept'),
+dept AS (SELECT {DEPT_COLS} FROM r2 WHERE rn = 1 AND NOT (tombstone OR op = 'd'))
+SELECT coalesce(d.deptno, e.deptno) AS deptno, d.dname, coalesce(e.employees, 0) AS employees, coalesce(e.payroll, 0.0) AS payroll
+FROM dept d FULL JOIN e ON e.deptno = d.deptno"""
+)
+
+EVOLVE_STOPPED_TARGETS_SQL = _with("""a AS (
+  SELECT regexp_extract(topic, '.*\\.([^.]+)', 1) AS target, key_id AS id, json_keys(CAST(key AS JSON))[1] AS key_field, pos, row_j, tombstone OR coalesce(op = 'd' AND envelope, false) AS gone
+  FROM v WHERE regexp_full_match(topic, '(pgsrc|mssrc)\\..*')),
+f AS (SELECT DISTINCT target, pos, field FROM (SELECT target, pos, key_field, unnest(json_keys(row_j)) AS field FROM a WHERE NOT gone)
+      WHERE field NOT LIKE '\\_\\_%' ESCAPE '\\' AND field <> key_field),
+one AS (SELECT target, min(pos) AS pos FROM a WHERE NOT gone GROUP BY 1),
+known AS (SELECT f.target, f.field FROM f JOIN one ON f.target = one.target AND f.pos = one.pos),
+c AS (SELECT DISTINCT target, field FROM f WHERE target IN (SELECT target FROM f ANTI JOIN known ON f.target = known.target AND f.field = known.field)),
+r AS (SELECT *, row_number() OVER (PARTITION BY target, id ORDER BY pos DESC, gone DESC) AS rn FROM a)
+SELECT r.target, r.id, map_from_entries(list((c.field, json_extract_string(r.row_j, '$.' || c.field)))) AS fields
+FROM r JOIN c ON c.target = r.target WHERE r.rn = 1 AND NOT r.gone GROUP BY r.target, r.id""")
