@@ -249,6 +249,12 @@ def test_short_items_are_found_as_they_are_between_words():
     assert [[f[0] for f in finder.find(t)] for t in texts] == [[0], [0], [], [], [], [], [1]]
 
 
+def test_an_item_has_edits_as_soon_as_its_length_allows_one():
+    finder = ItemFinder(["name the capital of peru", "name a prime"], 0.05)
+    texts = ["q: name the capitol of peru!", "name the capitol of perus", "name the kapitol of peru", "name a prume"]
+    assert [[f[:2] for f in finder.find(t)] for t in texts] == [[(0, 1)], [(0, 1)], [], []]
+
+
 def test_leaks_are_found_through_edits(spark, documents):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (12, 30, 60)]
