@@ -35,8 +35,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no item of the ``benchmark`` table."""
-    return without_leaks(docs, load(spark, data_dir, "benchmark"))
+    """The documents that hold no item of the ``benchmark`` table; below 40 letters an item may stand there by chance."""
+    return without_leaks(docs, load(spark, data_dir, "benchmark"), shortest=40)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
