@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import texts
 from rowtide.llm.components import saved
-from rowtide.session import shared_root, work_dir
+from rowtide.session import broadcast_if_small, shared_root, work_dir
 
 GRAM = 64
 
@@ -244,8 +244,11 @@ def _repeated_windows(strings: DataFrame, length: int, path: str, widths: tuple[
     different = spark.read.parquet(at)
     crowded = different.groupBy("key").count().where(F.col("count") > MOST_STRINGS).select("key").checkpoint()
     narrow = bool(widths) and not crowded.isEmpty()
+    crowded = broadcast_if_small(crowded)
     small = different.join(crowded, "key", "left_anti") if narrow else different
-    found = small.repartition("key").sortWithinPartitions("key").mapInArrow(_repeats(length), "s1 long, s2 long, begin int, end int")
+    # Dealt by a hash of the key: Spark leaves out a repartition by the very key of the join before it, and may
+    # then read that join's partitions in parts, which would tear equal passages apart.
+    found = small.repartition(F.xxhash64("key")).sortWithinPartitions("key").mapInArrow(_repeats(length), "s1 long, s2 long, begin int, end int")
     if not narrow:
         return found
     pieces = different.join(crowded, "key", "left_semi").mapInArrow(_narrower(length, widths[0]), f"of1 long, of2 long, offset int, copies long, {_STRING}")

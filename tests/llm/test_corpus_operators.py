@@ -57,6 +57,28 @@ def test_repeated_passages_match_a_plain_search(documents, monkeypatch, most_str
     assert {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == dict(enumerate(want))
 
 
+def test_repeated_passages_meet_whatever_join_spark_picks(documents, spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_STRINGS", 20)
+    monkeypatch.setattr(repeated_passages, "broadcast_if_small", lambda frame: frame)
+    rng = random.Random(2)
+    common, pairs = prose(rng, 40), [prose(rng, 60) for _ in range(40)]
+    rows = [prose(rng, 20) + common + prose(rng, 20) for _ in range(60)]
+    rows += [prose(rng, 5) + pairs[i % 40] + prose(rng, 5) for i in range(80)]
+    # A table of some size, cut into many tasks: the join is planned with a shuffle and changed to a broadcast on the way.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "5k", "spark.sql.files.maxPartitionBytes": "20k",
+                "spark.sql.files.openCostInBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = repeated_passages.cut_repeated_passages(documents(*enumerate(rows)).repartition(12), length=200).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    found = {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got}
+    assert found == dict(enumerate(cut_plainly(rows, 200)))
+
+
 def test_repeated_passages_keep_rows_without_or_with_equal_ids(documents):
     text = "x" + prose(random.Random(2), 80)
     got = repeated_passages.cut_repeated_passages(documents((None, text), (1, text), (1, text), (1, "other")), length=200).collect()
