@@ -21,7 +21,7 @@ def stream_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of each person, kept current by a stream of broker records."""
     out = work_dir(spark, "stream-broker")
     target = BrokerTableStream(spark, PERSON_ADDRESS, f"{out}/target")
-    stream = stream_changes(spark, table_path(data_dir, "broker_log"), 1, BROKER_SCHEMA)
+    stream = stream_changes(spark, table_path(data_dir, "broker_log"), schema=BROKER_SCHEMA)
     run_to_end(stream, target.process, f"{out}/checkpoint")
     return target.read().select(*PERSON_ADDRESS.column_names)
 

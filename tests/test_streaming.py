@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import changes as C
 from rowtide.operators import records as R
-from rowtide.plans import logs, replication
+from rowtide.plans import logs, replication, streams
 from rowtide.sources.changelog import stream_changes
 from rowtide.specs import DEPT, DREAM_ADDRESS, EMP, PERSON
 from rowtide.streaming import jobs as S
 from tests.bags import spark_rows
+from tests.logs import frame, seeded_log
 
 FILES = 6
 
@@ -57,6 +58,15 @@ def test_person_stream_over_batches_equals_batch_job(spark, data_dir, log_files,
     assert spark_rows(target.read()) == spark_rows(replication.replicate_person(spark, data_dir))
 
 
+def test_small_log_files_share_a_batch(spark, scratch):
+    frame(spark, seeded_log()).repartition(6, "pos").write.parquet(f"{scratch}/change_log.parquet")
+    target = S.TableStream(spark, PERSON, f"{scratch}/target")
+    q = S.run(streams.log_stream(spark, scratch), target.process, f"{scratch}/ck")
+    q.awaitTermination()
+    assert _batches(q) == 1
+    assert target.read().count() == len(seeded_log())
+
+
 def test_resume_after_stop_and_replay_give_same_table(spark, data_dir, log_files, scratch):
     src = f"{scratch}/src"
     _feed(log_files[:2], src)
