@@ -67,6 +67,25 @@ def test_small_log_files_share_a_batch(spark, scratch):
     assert target.read().count() == len(seeded_log())
 
 
+def test_a_batch_holds_no_json_of_good_records(spark, scratch, monkeypatch):
+    held = []
+
+    def quarantine_rows(records):
+        held.append((set(records.columns), records.where("value IS NOT NULL").count()))
+        return replication.quarantine_rows(records)
+
+    monkeypatch.setattr(S, "quarantine_rows", quarantine_rows)
+    # The unreadable record is made up for the test.
+    broken = (99, PERSON.topic, '{"id":99}', '{"id":99,', None, None)
+    target = S.TableStream(spark, PERSON, f"{scratch}/target")
+    target.process(frame(spark, [*seeded_log(), broken]), 0)
+    [(columns, values)] = held
+    assert not columns & {"row", "row_map", "before", "after", "source"}
+    assert values == 1
+    assert target.read().count() == len(seeded_log())
+    assert [r["value"] for r in spark.read.parquet(f"{scratch}/target/quarantine").collect()] == ['{"id":99,']
+
+
 def test_resume_after_stop_and_replay_give_same_table(spark, data_dir, log_files, scratch):
     src = f"{scratch}/src"
     _feed(log_files[:2], src)
