@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.functions.json import object_map
+from rowtide.functions.json import key_fields, key_numbers, object_map
 from rowtide.operators import changes as C
 from rowtide.operators import records as R
 from rowtide.operators import tables as T
@@ -35,6 +35,17 @@ def test_only_strict_json_objects_are_values(spark, text, fields):
     assert (None if got is None else {k: v and v.replace(" ", "") for k, v in got.items()}) == fields
 
 
+def test_keys_read_by_pattern_are_read_as_the_parser_does(spark):
+    keys = ['{"id":1}', '{"id":-0}', '{"id":-5}', '{"id":01}', '{"id":+1}', '{"id":--5}', '{"id":1.0}', '{"id":1e3}', '{"id":"1"}', '{"id":null}',
+            '{"id":999999999999999999}', '{"id":9223372036854775807}', '{"id":9223372036854775808}', '{"id": 1}', '{"id":1}\n', ' {"id":1}',
+            '{"id":1}x', '{"id":1}{"b":2}', '{"id":1,"b":2}', '{"":3}', '{"é":3}', '{"a b":3}', "{'id':1}", "{}", "[1]", "1", "", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "key STRING").select(
+        "key", key_fields("key").alias("fields"), F.map_keys(object_map("key")).alias("parsed_fields"),
+        key_numbers("key").alias("numbers"), F.from_json("key", "MAP<STRING,BIGINT>").alias("parsed_numbers")).collect()
+    assert [(r["key"], r["fields"], r["numbers"]) for r in rows] == [(r["key"], r["parsed_fields"], r["parsed_numbers"]) for r in rows]
+    assert (rows[0]["fields"], rows[0]["numbers"]) == (["id"], {"id": 1})
+
+
 def test_each_text_is_parsed_a_few_times_at_most(spark, data_root):
     plan = R.decodable(decoded_records(spark, f"{data_root}/sf0.001")).select("topic", "pos", "row_fields")
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 6
