keyed_rows: decode the person records once

Symptom: keyed_rows took 2964 CPU seconds per GB of change log, far more than one pass of JSON parsing needs.
Evidence: Both the rejected records and the rows filter on decoded fields. The optimizer moved these filters below the decoding and repeated the parser call wherever they name a field: over 80 calls in one plan and 160 in the other.
Fix: The decoded records are written once to a staged table, as the replication jobs do, and the rejected records and the rows are read from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1709 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.81 GB, longest task 121 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9554 -> 1031 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.86 GB, longest task 237 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1580 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.85 GB, longest task 100 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -416,11 +416,16 @@ def include_tables(spark: SparkSession, data_dir: str, tables=("dbo.dept",)) ->
 
 
 def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person records as keyed target rows; keyless records are reported in a quarantine."""
-    decoded = R.fitting(topic_records(spark, data_dir, PERSON.topic), PERSON)
+    """Person records as keyed target rows; keyless records are reported in a quarantine.
+
+    Both read the staged records. A filter on decoded records would move below the decoding, which
+    then parses each record again wherever the filter names one of its fields.
+    """
     out = work_dir(spark, "keyed-rows")
-    quarantine_rows(decoded).write.parquet(f"{out}/rejected")
-    return R.keyed_rows(decoded, PERSON)
+    decoded = R.fitting(topic_records(spark, data_dir, PERSON.topic), PERSON)
+    staged = stage(decoded, f"{out}/staged", extra=["key_field", "row_map"])
+    quarantine_rows(staged).write.parquet(f"{out}/rejected")
+    return R.keyed_rows(staged, PERSON)
 
 
 def topic_names(spark: SparkSession, data_dir: str, prefix: str = "mssrc", include_database: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from rowtide.operators import changes as C
 from rowtide.operators import records as R
 from rowtide.operators import tables as T
 from rowtide.operators.logstats import dedupe_redeliveries
-from rowtide.plans.replication import decoded_records, replicate, transform_chain
+from rowtide.plans.replication import decoded_records, keyed_rows, replicate, transform_chain
 from rowtide.specs import DREAM_ADDRESS, INITIAL_TEST, PERSON
 from tests.logs import PERSON_TOPIC, flat, frame, tomb
 
@@ -57,6 +57,20 @@ def test_the_key_comes_from_the_record_key_alone(spark):
     assert [(r["id"], r["first_name"]) for r in rows] == [(1, "Bo")]
 
 
+def test_keyed_rows_are_read_from_records_decoded_once(spark, scratch):
+    """Odd records give the rows that they give when decoded on the spot, and no filter parses them again."""
+    values = ['{"id":1,"first_name":"Bo","last_name":null,"email":"b@x.test"}', '{"first_name":"Bo","first_name":"Al"}', "{}", "[1]", '{"id":1', "null", "", None,
+              '{"op":"d","before":{"first_name":"Bo"},"after":null}', '{"op":"u","after":{"first_name":"Cy","email":{"a":[1]}}}', '{"op":"u","after":null}']
+    keys = ['{"id":1}', '{"id": 2}', '{"id":"x"}', '{"id":1,"b":2}', '{"other":1}', "{}", "1", "", None]
+    records = [(i, PERSON_TOPIC, k, v, None, None) for i, (k, v) in enumerate((k, v) for k in keys for v in values)]
+    for name, log in {"odd": records + records[:5], "empty": []}.items():
+        frame(spark, log).write.parquet(f"{scratch}/{name}/change_log.parquet")
+        got = keyed_rows(spark, f"{scratch}/{name}")
+        assert Counter(got.collect()) == Counter(R.keyed_rows(R.decode(frame(spark, log)), PERSON).collect())
+        assert (got.count() > 0) == bool(log)
+        assert "from_json" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_misfit_value_does_not_hide_an_unknown_field(spark):
     log = frame(spark, [address(1, 1), address(2, 2, zip="021AB", unit="3"), address(3, 3), address(4, 4, unit="5")])
     res = replicate(spark, R.decode(log), DREAM_ADDRESS, "misfit", frozen=True)
