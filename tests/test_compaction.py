@@ -3,6 +3,7 @@
 import pytest
 
 from rowtide.plans import streams
+from rowtide.plans.replication import column_sets, target_marks
 from rowtide.plans.replication_sql import SETTLED_TARGETS_SQL
 from rowtide.specs import DEPT, PERSON
 from rowtide.streaming import jobs as S
@@ -50,6 +51,36 @@ def test_later_records_have_the_same_effect_with_and_without_compaction(spark, s
     assert spark_rows(folded.stopped()) == spark_rows(plain.stopped())
 
 
+def test_compaction_reads_stored_changes_twice(spark, scratch, monkeypatch):
+    """Once for the columns of all targets and once to settle them, however many targets there are."""
+    targets, read, seen = S.MultiTableStream(spark, f"{scratch}/t"), S.read_batches, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_counted(spark, path, *rest):
+        rows = read(spark, path, *rest)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(S, "read_batches", read_counted)
+    targets.process(frame(spark, [*FIRST, dept(26, 3, loc="x", budget=1)]), 0)
+    report = {r["target"]: tuple(r)[1:] for r in targets.compact().collect()}
+    assert report == {"person": (4, 3, 1), "dept": (4, 2, 2)}
+    assert seen.value == 2 * 8
+
+
+def test_column_sets_hold_what_stops_a_target(spark):
+    changes = spark.createDataFrame(
+        [("a", 5, ["x"]), ("a", 3, ["x"]), ("a", 4, ["x", "y"]), ("a", 3, None), ("a", 3, ["w"]), ("b", 1, None), ("c", 2, []), ("c", 2, ["x"])],
+        "target STRING, _pos BIGINT, row_fields ARRAY<STRING>")
+    sets = column_sets(changes)
+    assert {(r["target"], str(r["row_fields"]), r["_pos"], r["changes"]) for r in sets.collect()} == {
+        ("a", "['x']", 3, 2), ("a", "['x', 'y']", 4, 1), ("a", "None", 3, 1), ("a", "['w']", 3, 1), ("b", "None", 1, 1), ("c", "[]", 2, 1), ("c", "['x']", 2, 1)}
+    assert {tuple(r) for r in target_marks(sets).select("target", "first_pos", "stopped_at").collect()} == {("a", 3, 3), ("c", 2, 2)}
+
+
 def test_a_crash_midway_loses_nothing(spark, scratch, monkeypatch):
     targets = S.MultiTableStream(spark, f"{scratch}/t")
     targets.process(frame(spark, FIRST), 0)
