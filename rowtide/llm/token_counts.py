@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from rowtide.llm import texts
 
-#: Distinct words whose counts a worker remembers beside the vocabulary's own.
+#: Distinct words whose counts a worker remembers, unless one batch has more.
 REMEMBERED_WORDS = 400_000
 
 #: str.split() also cuts at these four separators, which the vocabulary takes as characters.
@@ -37,6 +37,13 @@ def whole_tokens(tokenizer: Tokenizer) -> set[str]:
     return {w for w, e in zip(words, encoded, strict=True) if len(e.ids) == 1}
 
 
+def keep_common(known: dict[str, int], words: set[str], whole: set[str]) -> None:
+    """Forget the remembered words that do not stand in ``words``, except those that are one token."""
+    common = {w: known[w] for w in words.intersection(known)}
+    known.clear()
+    known.update(dict.fromkeys(whole, 1) | {"": 0} | common)
+
+
 @lru_cache(maxsize=2)
 def _loaded(definition: str) -> tuple[Tokenizer, dict[str, int]]:
     return Tokenizer.from_str(definition), {}
@@ -63,11 +70,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
         for batch in texts.chunks(batches, "text", 4 * texts.CHUNK_BYTES):
             ends, _ = texts.utf8(batch.column("text"))
             cut = [(_WHITE.split(t) if _SEPARATORS.search(t) else t.split()) if t else [] for t in batch.column("text").to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            if not known:
-                known.update(dict.fromkeys(whole, 1), **{"": 0})
-            rest = list({w for words in cut for w in words}.difference(known))
+            distinct = {w for words in cut for w in words}
+            if not known or len(known) + len(distinct.difference(known)) > REMEMBERED_WORDS:
+                keep_common(known, distinct, whole)
+            rest = list(distinct.difference(known))
             known.update(zip(rest, (len(e.ids) for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
             n_tokens = pa.array([sum(map(known.__getitem__, words)) for words in cut], pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.llm import fluency, main_text, repeated_passages
+from rowtide.llm import fluency, main_text, repeated_passages, token_counts
 from rowtide.llm.benchmark_leaks import ItemFinder, find_leaks, nearest_passage, plain, without_leaks
 from rowtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rowtide.llm.nearest_vectors import nearest_vectors
@@ -233,6 +233,23 @@ def test_token_counts_equal_the_tokenizer(documents):
     assert [got[i]["over_limit"] for i in range(len(odd))] == [n > 100 for n in want]
 
 
+def test_words_that_come_again_stay_remembered(spark, documents, monkeypatch):
+    known = {"a": 1, "": 0, "often": 2, "once": 3}
+    token_counts.keep_common(known, {"often", "new"}, {"a", "b"})
+    assert known == {"a": 1, "b": 1, "": 0, "often": 2}
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(9)
+    docs = documents((-1, None), (-2, ""), *enumerate(prose(rng, rng.randrange(1, 60), 90) for _ in range(60))).coalesce(1)
+    want = {tuple(r) for r in count_tokens(docs, vocabulary).collect()}
+    monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 10)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert {tuple(r) for r in count_tokens(docs, vocabulary).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 # Test items in documents
 
 
