@@ -8,6 +8,7 @@ distinct word.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -65,6 +66,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(tokenizer)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. By default the tokenizer would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         definition, whole = shared.value
         tokenizer, known = _loaded(definition)
         for batch in texts.chunks(batches, "text", 4 * texts.CHUNK_BYTES):
